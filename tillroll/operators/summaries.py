@@ -15,6 +15,7 @@ from tillroll.schemas import AMOUNT
 SUMMARY_TEXT_KEYS = ["category", "sub_category", "region", "state", "city", "segment",
                      "rep_name", "department", "channel", "status"]
 SUMMARY_KEYS = ["sale_day", *SUMMARY_TEXT_KEYS]
+SUMMARY_GROUP_KEYS = ["sale_day", *[f"_{k}_key" for k in SUMMARY_TEXT_KEYS]]
 SUMMARY_COLUMNS = [*SUMMARY_KEYS, "total_orders", "total_units", "total_revenue",
                    "total_profit", "avg_discount"]
 
@@ -41,9 +42,13 @@ def summary_input(sales: DataFrame, products: DataFrame, customers: DataFrame,
     return money.with_money(joined).withColumn("sale_day", calendar.day("sale_ts"))
 
 
-def summarise_days(rows: DataFrame) -> DataFrame:
-    """Roll keyed sale rows up to the daily summary grain."""
-    grouped = rows.groupBy("sale_day", *[text.key_name(k) for k in SUMMARY_TEXT_KEYS])
+def summarise_days(rows: DataFrame, keep_keys: bool = False) -> DataFrame:
+    """Roll keyed sale rows up to the daily summary grain.
+
+    With ``keep_keys`` the folded key columns stay in the output, for consumers
+    that must recognise a group whose shown spelling has changed.
+    """
+    grouped = rows.groupBy(*SUMMARY_GROUP_KEYS)
     out = grouped.agg(
         *[text.shown(k).alias(k) for k in SUMMARY_TEXT_KEYS],
         F.count(F.lit(1)).alias("total_orders"),
@@ -52,6 +57,8 @@ def summarise_days(rows: DataFrame) -> DataFrame:
         F.sum("profit").cast("decimal(22,2)").alias("total_profit"),
         F.round(F.avg("discount"), 4).cast("decimal(8,4)").alias("avg_discount"),
     )
+    if keep_keys:
+        return out.select(*SUMMARY_COLUMNS, *SUMMARY_GROUP_KEYS[1:])
     return out.select(*SUMMARY_COLUMNS)
 
 
