@@ -37,7 +37,13 @@ def sale_profit(sales: DataFrame) -> DataFrame:
 
 
 def sales_on_day(sales: DataFrame, as_of: dt.date | str) -> DataFrame:
-    """The stored sales of one calendar day, whenever they were stored."""
+    """The stored sales of one calendar day, whenever they were stored.
+
+    On a store laid out by sale day the day's folder is selected first, so only
+    that folder is read; the timestamp range also reaches the Parquet scan.
+    """
+    if "sale_day" in sales.columns:
+        sales = sales.where(F.col("sale_day") == F.lit(str(as_of)).cast("date"))
     return sales.where(calendar.on_day("sale_ts", as_of))
 
 

@@ -146,3 +146,48 @@ SELECT * FROM r WHERE rule IS NOT NULL""",
 
 
 REFERENCE_SQL = _sql()
+
+
+def apply_defaults(df: DataFrame, name: str, now) -> DataFrame:
+    """Fill the columns a new row of table ``name`` leaves out (absent or null).
+
+    Absent columns are added; null values in defaulted columns are filled. Every
+    other declared column must be supplied and is added as null when absent, so
+    the row check reports it.
+    """
+    declared = schemas.TABLES[name]
+    out = df
+    for field in declared.fields:
+        default = schemas.TABLE_DEFAULTS.get(name, {}).get(field.name)
+        if default is None:
+            if field.name not in out.columns:
+                out = out.withColumn(field.name, F.lit(None).cast(field.dataType))
+            continue
+        value = F.lit(str(now)) if default == "now" else F.lit(default)
+        filled = value.cast(field.dataType)
+        current = F.col(field.name) if field.name in out.columns else F.lit(None)
+        out = out.withColumn(field.name, F.coalesce(current.cast(field.dataType), filled))
+    return out
+
+
+def column_rules(df: DataFrame, name: str, key: str) -> DataFrame:
+    """Rows of table ``name`` with the rules each breaks: 'null:C' for a missing required
+    value, 'length:C' for over-long text, 'overflow:C' for a number that does not fit
+    its declared decimal type."""
+    declared = {f.name: f.dataType for f in schemas.TABLES[name].fields}
+    limits = schemas.TEXT_LIMITS.get(name, schemas.TEXT_LIMITS["sales"]
+                                     if name == "sale_history" else {})
+    rules = [F.when(F.col(c).isNull(), F.lit(f"null:{c}"))
+             for c in schemas.REQUIRED.get(name, []) if c in df.columns and c != key]
+    rules += [F.when(F.length(c) > n, F.lit(f"length:{c}")) for c, n in limits.items()
+              if c in df.columns]
+    for c, dtype in declared.items():
+        if c in df.columns and dtype.typeName() == "decimal":
+            rules.append(F.when(F.col(c).isNotNull() & F.col(c).try_cast(dtype).isNull(),
+                                F.lit(f"overflow:{c}")))
+    return df.withColumn("rules", F.array_compact(F.array(*rules)))
+
+
+def column_violations(df: DataFrame, name: str, key: str) -> DataFrame:
+    """One row per row key and broken column rule of table ``name``."""
+    return column_rules(df, name, key).select(key, F.explode("rules").alias("rule"))

@@ -178,12 +178,33 @@ def daily_kpi_calendar(sales: DataFrame, start: dt.date | str, end: dt.date | st
     )
 
 
+def _latest_order() -> list[Column]:
+    return [F.col("sale_day").desc_nulls_last(),
+            *[F.col(k).asc_nulls_first() for k in SUMMARY_TEXT_KEYS]]
+
+
 def latest_summary(summary: DataFrame, n: int = 10) -> DataFrame:
     """The newest ``n`` summary rows (rows, not days): sale day descending, then the other
     keys ascending in binary order with nulls first."""
-    order = [F.col("sale_day").desc_nulls_last(),
-             *[F.col(k).asc_nulls_first() for k in SUMMARY_TEXT_KEYS]]
-    return summary.orderBy(*order).limit(n)
+    return summary.orderBy(*_latest_order()).limit(n)
+
+
+def latest_summary_rows(sales: DataFrame, products: DataFrame, customers: DataFrame,
+                        reps: DataFrame, n: int = 10) -> DataFrame:
+    """The newest ``n`` rows of the daily summary, summarising only the days they can
+    come from.
+
+    Every sale day with summarised sales has at least one summary row, so the
+    newest ``n`` rows lie within the ``n`` newest such days. Those days are found
+    with a small per-day aggregate, and only their sales are summarised.
+    """
+    summarised = star.with_parents(sales.select("product_id", "customer_id", "rep_id",
+                                                "sale_ts"), products, customers, reps)
+    days = (summarised.groupBy(calendar.day("sale_ts").alias("sale_day")).count()
+            .orderBy(F.col("sale_day").desc()).limit(n).select("sale_day"))
+    recent = sales.join(F.broadcast(days), calendar.day("sale_ts") == days["sale_day"],
+                        "left_semi")
+    return latest_summary(daily_sales_summary(recent, products, customers, reps), n)
 
 
 def rep_leaderboard(performance: DataFrame) -> DataFrame:

@@ -119,3 +119,30 @@ SELECT (SELECT max(target_id) FROM targets)
 FROM rep_quotas
 WHERE NOT EXISTS (SELECT 1 FROM rep_quotas q WHERE q.rep_id NOT IN (SELECT rep_id FROM sales_reps))""",
 }
+
+
+def load_dimension(spark: SparkSession, rows: DataFrame, existing: DataFrame, name: str,
+                   key: str, now: dt.datetime | str, table_path: str, order_by: str,
+                   run: str | None = None) -> DataFrame:
+    """Bulk-load new products, customers or reps: fill defaults, check the column rules,
+    give new ids after the largest stored one, and append the rows as one run.
+
+    Rows that come without ids get them in ``order_by`` order; rows that carry
+    ids keep them. The load is all-or-nothing: if any row breaks a rule, nothing
+    is appended and the returned frame holds the violations (key, rule) instead.
+    Whether anything broke a rule is a one-row answer, the only value the
+    driver looks at.
+    """
+    run = run or uuid.uuid4().hex
+    filled = quality.apply_defaults(rows, name, now)
+    if key not in rows.columns:
+        numbered = ordering.number_rows(filled.drop(key), [F.col(order_by).asc()], name=key)
+        filled = ordering.add_offset(numbered, existing.agg(F.max(key).alias("_max")),
+                                     "_max", key)
+    checked = quality.column_rules(filled, name, key).checkpoint(eager=True)
+    bad = checked.where(F.size("rules") > 0)
+    if not bad.isEmpty():
+        return bad.select(key, F.explode("rules").alias("rule"))
+    loaded = checked.select(*schemas.TABLES[name].fieldNames())
+    files.append_run(spark, loaded, table_path, run, "load_run")
+    return loaded

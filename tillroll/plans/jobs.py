@@ -43,6 +43,19 @@ def _star(t: SalesTables):
 
 # Views and their reports
 
+def register_views(spark, root, as_of=AS_OF):
+    """Expose the tables and the three analytical views to ad hoc SQL as temp views;
+    returns the list of view names."""
+    t = _t(spark, root)
+    for name in TABLE_NAMES:
+        t.table(name).createOrReplaceTempView(name)
+    summaries.daily_sales_summary(*_star(t)).createOrReplaceTempView("daily_sales_summary")
+    summaries.rep_performance(t.sale_history, t.sales_reps, t.targets) \
+        .createOrReplaceTempView("rep_performance")
+    summaries.today_kpi(t.sale_history, as_of).createOrReplaceTempView("today_kpi")
+    return spark.sql("SHOW VIEWS").select("viewName")
+
+
 def daily_sales_summary(spark, root):
     out = summaries.daily_sales_summary(*_star(_t(spark, root)))
     out.createOrReplaceTempView("daily_sales_summary")
@@ -71,7 +84,7 @@ def daily_kpi_calendar(spark, root, start=HISTORY_START, end=HISTORY_END):
 
 
 def latest_summary(spark, root, n=10):
-    return summaries.latest_summary(summaries.daily_sales_summary(*_star(_t(spark, root))), n)
+    return summaries.latest_summary_rows(*_star(_t(spark, root)), n=n)
 
 
 def rep_leaderboard(spark, root):

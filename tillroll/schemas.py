@@ -105,3 +105,24 @@ SALE_DEFAULTS = {"discount": "0.00", "status": "Completed", "channel": "Direct"}
 
 # Date and time layout of the raw feed's sale_ts.
 FEED_TS_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
+# Columns that must hold a value in each stored table, after defaults are applied.
+REQUIRED: dict[str, list[str]] = {
+    "products": ["product_id", "product_name", "category", "unit_price", "cost_price",
+                 "is_active", "created_at"],
+    "customers": ["customer_id", "customer_name", "city", "state", "region", "segment",
+                  "created_at"],
+    "sales_reps": ["rep_id", "rep_name", "department", "region", "is_active"],
+    "targets": ["target_id", "rep_id", "target_month", "revenue_target", "unit_target"],
+    "sale_history": ["sale_id", "sale_ts", "customer_id", "product_id", "rep_id", "quantity",
+                     "unit_price", "discount", "cost_price", "status", "channel"],
+}
+
+# Values the tables fill in for columns a new row leaves out; "now" is the load time.
+TABLE_DEFAULTS: dict[str, dict[str, object]] = {
+    "products": {"is_active": True, "created_at": "now"},
+    "customers": {"created_at": "now"},
+    "sales_reps": {"is_active": True},
+    "sale_history": {"discount": "0.00", "status": "Completed", "channel": "Direct",
+                     "sale_ts": "now"},
+}
