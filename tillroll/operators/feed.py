@@ -9,7 +9,7 @@ and the per-burst verdict alike.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schemas
@@ -28,12 +28,17 @@ _TS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)$"
 def feed_lines(feed: DataFrame) -> DataFrame:
     """One row per distinct (batch_id, line_no), taken from its earliest-received copy.
 
-    Copies that agree in batch_id, line_no and received_at are identical, so
-    which of them is kept does not matter.
+    The earliest copy is the minimum of a struct led by received_at, an
+    aggregation: copies are combined on the map side before the shuffle, so
+    even a line delivered a huge number of times never gathers all its copies
+    in one task. Copies that agree in batch_id, line_no and received_at are
+    identical, so the rest of the struct only breaks ties between equal rows.
     """
-    earliest = Window.partitionBy("batch_id", "line_no").orderBy(F.col("received_at").asc())
-    return (feed.withColumn("_copy", F.row_number().over(earliest))
-            .where(F.col("_copy") == 1).drop("_copy"))
+    rest = [c for c in feed.columns if c not in ("batch_id", "line_no", "received_at")]
+    earliest = F.min(F.struct("received_at", *rest)).alias("_first")
+    return (feed.groupBy("batch_id", "line_no").agg(earliest)
+            .select("batch_id", "line_no", "_first.*")
+            .select(*feed.columns))
 
 
 def parsed_sale_ts(raw: str | Column = "sale_ts") -> Column:
@@ -189,12 +194,20 @@ ACCEPTED_COLUMNS = ["batch_id", "line_no", "sale_id", "sale_ts", "customer_id",
                     "profit", "status", "channel"]
 
 
+def bad_bursts(verdicts: DataFrame) -> DataFrame:
+    """Distinct batch ids with at least one line that breaks a rule."""
+    return verdicts.where(F.size("rules") > 0).select("batch_id").distinct()
+
+
 def accepted_lines(verdicts: DataFrame) -> DataFrame:
-    """Lines of bursts in which no line breaks a rule, in their stored form."""
-    burst = Window.partitionBy("batch_id")
-    clean = verdicts.withColumn(
-        "_bad", F.max(F.when(F.size("rules") > 0, 1).otherwise(0)).over(burst))
-    return (clean.where(F.col("_bad") == 0)
+    """Lines of bursts in which no line breaks a rule, in their stored form.
+
+    Bursts are rejected through an anti-join with the distinct bad batch ids
+    rather than a window per burst, so a burst of any size is never gathered
+    into one task.
+    """
+    clean = verdicts.join(bad_bursts(verdicts), "batch_id", "left_anti")
+    return (clean
             .select("batch_id", "line_no", "received_at",
                     F.col("_ts").alias("sale_ts"), "customer_id", "product_id", "rep_id",
                     "quantity", F.col("_price").alias("unit_price"),

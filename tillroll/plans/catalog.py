@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
@@ -29,9 +29,9 @@ def plan_product_load(intake: DataFrame, products: DataFrame,
     follow the largest stored product id in intake-line order.
     """
     checked = quality.intake_rules(intake)
-    per_load = Window.partitionBy("load_id")
-    checked = checked.withColumn(
-        "_bad", F.max(F.when(F.size("rules") > 0, 1).otherwise(0)).over(per_load))
+    bad_loads = checked.where(F.size("rules") > 0).select("load_id").distinct()
+    checked = checked.join(bad_loads.withColumn("_bad", F.lit(1)), "load_id", "left") \
+        .withColumn("_bad", F.coalesce("_bad", F.lit(0)))
     accepted = checked.where(F.col("_bad") == 0).select(
         "intake_id", "load_id", "product_name", "category", "sub_category",
         F.col("_price").alias("unit_price"), F.col("_cost").alias("cost_price"),
