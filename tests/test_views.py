@@ -119,3 +119,18 @@ def test_summary_shows_most_frequent_spelling(spark):
            .where(F.col("sale_day") == dt.date(2024, 3, 20)).collect())
     assert len(out) == 1
     assert (out[0].channel, out[0].total_orders) == ("ONLINE", 4)
+
+
+def test_monthly_trend_compares_with_the_calendar_previous_month(spark):
+    from tillroll.operators import insights
+    # Made-up April sale for rep 1, so March precedes it and February precedes March.
+    extra = [(30, dt.datetime(2024, 4, 2, 9, 0, 0), 1, 1, 1, 1, D("10.00"), D("0.00"),
+              D("5.00"), "Completed", "Direct"),
+             (31, dt.datetime(2024, 6, 2, 9, 0, 0), 1, 1, 1, 1, D("10.00"), D("0.00"),
+              D("5.00"), "Completed", "Direct")]
+    out = {r.sale_month: r for r in insights.rep_monthly_trend(
+        fx.sales(spark, extra), fx.reps(spark)).collect() if r.rep_id == 1}
+    assert out[dt.date(2024, 2, 1)].previous_revenue is None
+    assert out[dt.date(2024, 3, 1)].previous_revenue == D("200.00")
+    assert out[dt.date(2024, 3, 1)].change_pct == D("39.53")
+    assert out[dt.date(2024, 6, 1)].previous_revenue is None

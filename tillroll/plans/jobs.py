@@ -14,7 +14,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import dashboard, feed, profiles, quality, star, summaries
+from tillroll.operators import dashboard, feed, insights, profiles, quality, star, summaries
 from tillroll.plans import catalog, ingest, marts
 from tillroll.session import new_work_dir
 from tillroll.sources.tables import SalesTables, load_sale_history as _scan_history
@@ -264,6 +264,20 @@ def weekly_revenue(spark, root):
     return profiles.weekly_revenue(_t(spark, root).sale_history)
 
 
+def rep_monthly_trend(spark, root):
+    t = _t(spark, root)
+    return insights.rep_monthly_trend(t.sale_history, t.sales_reps)
+
+
+def channel_share_by_region(spark, root):
+    return insights.channel_share_by_region(*_star(_t(spark, root)))
+
+
+def target_gap_by_department(spark, root):
+    t = _t(spark, root)
+    return insights.target_gap_by_department(t.sale_history, t.sales_reps, t.targets)
+
+
 # Data quality
 
 def orphan_sale_keys(spark, root):
