@@ -39,33 +39,67 @@ def check_schema(stored: T.StructType, declared: T.StructType, name: str) -> Non
 
 FACT_TABLES = ("sale_history", "sale_feed")
 
+# Largest table that is shuffled round-robin to spread a scan with few files.
+SPREAD_MAX_BYTES = 1 << 30
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when its files give fewer splits than cores.
 
-    A large table has many more splits than cores and is returned as it is;
-    only a table stored in a few row groups is shuffled round-robin, so the
-    joins and partial aggregations after it do not run in one or two tasks.
+def spread(df: DataFrame, path: str) -> DataFrame:
+    """Spread a small scan over all cores when it is stored in fewer files than cores.
+
+    A file of a small table usually holds one row group, which one task reads,
+    so the joins and partial aggregations after it would run in one or two
+    tasks. Such a table (at most ``SPREAD_MAX_BYTES``) is shuffled round-robin
+    over the cores; any larger table is returned as it is, so big scans never
+    pay an extra shuffle. The decision reads file-system metadata only.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    summary = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()) \
+        .getContentSummary(hpath)
+    cores = spark.sparkContext.defaultParallelism
+    if summary.getLength() <= SPREAD_MAX_BYTES and summary.getFileCount() < cores:
         return df.repartition(cores)
     return df
 
 
+_STORED_SCHEMAS: dict[tuple[str, str], tuple[tuple, T.StructType]] = {}
+
+
+def stored_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The schema Spark infers from a table's Parquet footers.
+
+    Reading footers runs a small Spark job, so the answer is kept for the
+    session and read again only when the table's modification time or size
+    changes.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()) \
+        .getFileStatus(hpath)
+    stamp = (status.getModificationTime(), status.getLen(), status.isDirectory())
+    key = (spark.sparkContext.applicationId, path)
+    cached = _STORED_SCHEMAS.get(key)
+    if cached and cached[0] == stamp:
+        return cached[1]
+    inferred = spark.read.parquet(path).schema
+    _STORED_SCHEMAS[key] = (stamp, inferred)
+    return inferred
+
+
 def load_table(spark: SparkSession, root: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     """Scan one table with its declared schema, failing on a schema mismatch.
 
-    The stored schema comes from the Parquet footers, which costs no job;
-    the scan itself then uses the declared schema. Fact tables are spread
-    over the cores when they are stored in fewer splits than there are cores.
+    The stored schema is the one Spark infers from the Parquet footers; the
+    scan itself then uses the declared schema. Fact tables are spread over the
+    cores when they are stored in fewer splits than there are cores.
     """
     declared = schema or schemas.TABLES[name]
     path = table_path(root, name)
-    check_schema(spark.read.parquet(path).schema, declared, name)
+    check_schema(stored_schema(spark, path), declared, name)
     df = spark.read.schema(declared).parquet(path)
-    return spread(df) if name in FACT_TABLES else df
+    return spread(df, path) if name in FACT_TABLES else df
 
 
 @dataclass(frozen=True)
