@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import calendar, money, text
 from tillroll.operators import ordering, star
-from tillroll.schemas import AMOUNT
 
 SUMMARY_TEXT_KEYS = ["category", "sub_category", "region", "state", "city", "segment",
                      "rep_name", "department", "channel", "status"]
