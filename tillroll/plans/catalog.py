@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.operators import ordering, quality
+from tillroll.session import checkpointed
 from tillroll.sources import files
 
 PRODUCT_OUTPUT = ["product_id", "intake_id", "load_id", "product_name", "category",
@@ -52,7 +53,7 @@ def load_products(spark: SparkSession, intake: DataFrame, products: DataFrame,
     and return the loaded rows with the intake line each came from."""
     run = run or uuid.uuid4().hex
     accepted, rejected = plan_product_load(intake, products, now)
-    accepted = accepted.checkpoint(eager=True)
+    accepted = checkpointed(accepted)
     product_rows = accepted.select(*schemas.PRODUCTS.fieldNames())
     if files.append_run(spark, product_rows, products_path, run, "load_run"):
         files.append_run(spark, rejected, quarantine_path, run, "load_run")
@@ -86,7 +87,7 @@ def stamp_month_targets(spark: SparkSession, quotas: DataFrame, targets: DataFra
                         run: str | None = None) -> DataFrame:
     """Append this month's targets from the per-rep quotas; existing targets stay."""
     run = run or uuid.uuid4().hex
-    stamped = plan_month_targets(quotas, targets, reps, as_of).checkpoint(eager=True)
+    stamped = checkpointed(plan_month_targets(quotas, targets, reps, as_of))
     files.append_run(spark, stamped, targets_path, run, "stamp_run")
     return stamped
 
@@ -139,7 +140,7 @@ def load_dimension(spark: SparkSession, rows: DataFrame, existing: DataFrame, na
         numbered = ordering.number_rows(filled.drop(key), [F.col(order_by).asc()], name=key)
         filled = ordering.add_offset(numbered, existing.agg(F.max(key).alias("_max")),
                                      "_max", key)
-    checked = quality.column_rules(filled, name, key).checkpoint(eager=True)
+    checked = checkpointed(quality.column_rules(filled, name, key))
     bad = checked.where(F.size("rules") > 0)
     if not bad.isEmpty():
         return bad.select(key, F.explode("rules").alias("rule"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import dashboard, feed, insights, profiles, quality, star, summaries
 from tillroll.plans import catalog, ingest, marts
-from tillroll.session import new_work_dir
+from tillroll.session import checkpointed, new_work_dir
 from tillroll.sources.tables import SalesTables, load_sale_history as _scan_history
 
 AS_OF = "2026-11-30"             # as-of day of the daily KPI and month-to-date reports
@@ -150,7 +150,7 @@ def target_achievement_by_month(spark, root):
 def revenue_alert(spark, root, threshold=THRESHOLD):
     """The all-time revenue alert; a breach is also appended to an alert table."""
     out = dashboard.revenue_alert(*_star(_t(spark, root)), threshold=threshold)
-    out = out.checkpoint(eager=True)
+    out = checkpointed(out)
     out.where("breached").write.mode("append").parquet(new_work_dir(spark, "revenue_alerts"))
     return out
 
