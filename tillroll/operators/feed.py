@@ -136,13 +136,20 @@ def line_verdicts(feed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
 
 def rejected_batches(feed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Bursts with at least one bad line: their line count, bad-line count and rules."""
+    """Bursts with at least one bad line: their line count, bad-line count and rules.
+
+    The rule list is gathered from distinct (batch_id, rule) pairs, so what is
+    collected per burst is bounded by the number of rule names, however many
+    lines the burst holds.
+    """
     verdicts = line_verdicts(feed, dims)
     per_batch = verdicts.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum(F.when(F.size("rules") > 0, 1).otherwise(0)).cast("bigint").alias("bad_lines"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("rules")))).alias("rules"))
-    return per_batch.where(F.col("bad_lines") > 0)
+        F.sum(F.when(F.size("rules") > 0, 1).otherwise(0)).cast("bigint").alias("bad_lines"))
+    rule_sets = (verdicts.select("batch_id", F.explode("rules").alias("rule")).distinct()
+                 .groupBy("batch_id").agg(F.array_sort(F.collect_list("rule")).alias("rules")))
+    return (per_batch.where(F.col("bad_lines") > 0).join(rule_sets, "batch_id")
+            .select("batch_id", "lines", "bad_lines", "rules"))
 
 
 def orphan_feed_keys(feed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
