@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import dashboard, feed, insights, profiles, quality, star, summaries
-from tillroll.plans import catalog, ingest, marts
+from tillroll.plans import catalog, ingest, layout, marts
 from tillroll.session import checkpointed, new_work_dir
 from tillroll.sources.tables import SalesTables, load_sale_history as _scan_history
 
@@ -390,6 +390,13 @@ def repair_late_days(spark, root):
                                   f"{new_work_dir(spark, 'repair')}/daily_sales_summary")
 
 
+def colocated_daily_summary(spark, root, buckets=None):
+    """The daily summary computed from sales and customers bucketed by customer id."""
+    n = buckets or spark.sparkContext.defaultParallelism
+    return layout.colocated_daily_summary(spark, _t(spark, root),
+                                          new_work_dir(spark, "bucketed_star"), n)
+
+
 def weekly_report(spark, root, week_start=REPORT_WEEK):
     return marts.weekly_report(spark, _t(spark, root), new_work_dir(spark, "weekly_report"),
                                week_start)
