@@ -134,3 +134,13 @@ def test_monthly_trend_compares_with_the_calendar_previous_month(spark):
     assert out[dt.date(2024, 3, 1)].previous_revenue == D("200.00")
     assert out[dt.date(2024, 3, 1)].change_pct == D("39.53")
     assert out[dt.date(2024, 6, 1)].previous_revenue is None
+
+
+def test_retention_counts_each_customer_once_per_month(spark):
+    from tillroll.operators import insights
+    out = {(r.cohort_month, r.month): r for r in
+           insights.customer_retention_by_cohort(fx.sales(spark)).collect()}
+    feb, mar = dt.date(2024, 2, 1), dt.date(2024, 3, 1)
+    assert (out[(feb, feb)].customers, out[(feb, feb)].cohort_size) == (1, 1)
+    assert out[(feb, mar)].retention == 1.0
+    assert (out[(mar, mar)].customers, out[(mar, mar)].cohort_size) == (1, 1)

@@ -76,6 +76,25 @@ def target_gap_by_department(sales, reps, targets) -> DataFrame:
         .cast("decimal(38,2)").alias("gap"))
 
 
+def customer_retention_by_cohort(sales: DataFrame) -> DataFrame:
+    """For each cohort of customers (month of their first purchase) and each month from
+    then on with purchases: how many of the cohort bought, the cohort's size, and the
+    share retained. Every customer id in the sales counts, known or not.
+
+    Sales are first reduced to distinct (customer, month) pairs, so a key account
+    with a huge share of sales contributes one row per month, not one per sale.
+    """
+    active = (sales.select("customer_id", calendar.month_start("sale_ts").alias("month"))
+              .distinct())
+    cohorts = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    per_month = (active.join(cohorts, "customer_id")
+                 .groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("customers")))
+    return (per_month.join(sizes, "cohort_month")
+            .select("cohort_month", "month", "customers", "cohort_size",
+                    safe_ratio(F.col("customers"), F.col("cohort_size")).alias("retention")))
+
+
 # Reference SQL (DuckDB) stating each report's result, for the tests.
 
 def _sql():
@@ -84,6 +103,15 @@ def _sql():
                              "DECIMAL(38,2)")
     pair_keys = ["k_region", "k_channel"]
     return {
+        "customer_retention_by_cohort": """
+WITH a AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', sale_ts) AS DATE) AS month
+           FROM sale_history),
+c AS (SELECT customer_id, min(month) AS cohort_month FROM a GROUP BY customer_id),
+z AS (SELECT cohort_month, count(*)::BIGINT AS cohort_size FROM c GROUP BY cohort_month)
+SELECT c.cohort_month, a.month, count(*)::BIGINT AS customers, z.cohort_size,
+       CAST(count(*) AS DOUBLE) / z.cohort_size AS retention
+FROM a JOIN c ON a.customer_id = c.customer_id JOIN z ON c.cohort_month = z.cohort_month
+GROUP BY c.cohort_month, a.month, z.cohort_size""",
         "rep_monthly_trend": f"""
 WITH m AS (
   SELECT s.rep_id, r.rep_name, CAST(date_trunc('month', s.sale_ts) AS DATE) AS sale_month,

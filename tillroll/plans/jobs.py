@@ -269,6 +269,10 @@ def rep_monthly_trend(spark, root):
     return insights.rep_monthly_trend(t.sale_history, t.sales_reps)
 
 
+def customer_retention_by_cohort(spark, root):
+    return insights.customer_retention_by_cohort(_t(spark, root).sale_history)
+
+
 def channel_share_by_region(spark, root):
     return insights.channel_share_by_region(*_star(_t(spark, root)))
 
