@@ -169,10 +169,13 @@ def orphan_feed_keys(feed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
 def late_lines(feed: DataFrame, max_delay_seconds: int = 3600) -> DataFrame:
     """Distinct feed lines whose valid sale time is more than ``max_delay_seconds``
-    before arrival, with the delay in whole seconds."""
+    before arrival, with the delay in whole seconds.
+
+    The delay is taken between the two wall-clock times directly, so it does not
+    depend on the session time zone or its daylight-saving changes.
+    """
     lines = feed_lines(feed).withColumn("_ts", parsed_sale_ts("sale_ts"))
-    delay = (F.unix_timestamp(F.col("received_at").cast("timestamp"))
-             - F.unix_timestamp(F.col("_ts").cast("timestamp")))
+    delay = F.timestamp_diff("SECOND", F.col("_ts"), F.col("received_at"))
     return (lines.withColumn("delay_seconds", delay.cast("bigint"))
             .where(F.col("_ts").isNotNull() & (F.col("delay_seconds") > max_delay_seconds))
             .select("batch_id", "line_no", F.col("_ts").alias("sale_ts"), "received_at",
