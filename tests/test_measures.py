@@ -56,3 +56,22 @@ def test_daily_alert_covers_quiet_days(spark):
     out = dashboard.daily_revenue_alert(*_star(spark)).collect()
     assert len(out) == 16  # 2024-02-29 to 2024-03-15
     assert sum(1 for r in out if r.revenue == 0) == 13
+
+
+def test_building_blocks(spark):
+    from tillroll.functions import measures, money
+    from tillroll.operators import feed, ordering, profiles, star
+    sales = fx.sales(spark)
+    assert money.with_revenue(sales).columns[-1] == "revenue"
+    assert money.with_profit(sales).columns[-1] == "profit"
+    ids = ordering.assign_ids(sales.drop("sale_id"), "sale_id", 100, ["sale_ts"]).collect()
+    assert sorted(r.sale_id for r in ids) == list(range(100, 106))
+    assert star.orphan_keys(sales, fx.reps(spark).where("rep_id <> 3"), "rep_id").count() == 1
+    priced = feed.price_sales(sales.drop("unit_price", "cost_price"), fx.products(spark))
+    assert priced.where("product_id = 2").select("unit_price").distinct().collect()[0][0] == \
+        D("10.05")
+    mix = {r.status: r.orders for r in profiles.sales_mix(sales, "status").collect()}
+    assert mix == {"Completed": 4, "Returned": 1, "Pending": 1}
+    rows = measures.summary_shaped(money.with_money(sales.join(
+        fx.customers(spark).select("customer_id", "region"), "customer_id")), "region")
+    assert measures.slice_by_region(rows, ["SOUTH "]).count() == 2

@@ -83,3 +83,11 @@ def summary_shaped(enriched: DataFrame, *keep: str) -> DataFrame:
         F.col("revenue").alias("total_revenue"),
         F.col("profit").alias("total_profit"),
     )
+
+
+def slice_by_region(rows: DataFrame, regions) -> DataFrame:
+    """Keep the rows of the customer regions picked in the slicer, compared ignoring case,
+    accents and trailing blanks; no selection keeps every region."""
+    if not regions:
+        return rows
+    return rows.where(text.fold("region").isin([text.fold(F.lit(r)) for r in regions]))

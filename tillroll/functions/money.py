@@ -45,6 +45,16 @@ def gross(quantity="quantity", unit_price="unit_price") -> Column:
     return _c(quantity) * _c(unit_price)
 
 
+def with_revenue(sales):
+    """Add the derived ``revenue`` column to a sales DataFrame."""
+    return sales.withColumn("revenue", revenue())
+
+
+def with_profit(sales):
+    """Add the derived ``profit`` column to a sales DataFrame."""
+    return sales.withColumn("profit", profit())
+
+
 def with_money(sales):
     """Add the derived ``revenue`` and ``profit`` columns to a sales DataFrame."""
     return sales.withColumns({"revenue": revenue(), "profit": profit()})

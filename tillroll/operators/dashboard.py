@@ -58,15 +58,7 @@ def region_slice(sales, products, customers, reps, regions=("North", "East")) ->
     """The headline measures for the customer regions picked in the slicer; none picked
     means all regions."""
     rows = summarised_rows(sales, products, customers, reps, customer_cols=["region"])
-    where = None
-    if regions:
-        where = text.fold("region").isin([text_key(r) for r in regions])
-    return measures.evaluate(rows, measures.HEADLINE, where=where)
-
-
-def text_key(value: str) -> Column:
-    """The folded key of a literal label."""
-    return text.fold(F.lit(value))
+    return measures.evaluate(measures.slice_by_region(rows, regions), measures.HEADLINE)
 
 
 def _shown_group(rows: DataFrame, by: list[str | Column], labels: list[str],

@@ -348,3 +348,18 @@ SELECT batch_id, line_no,
        prof2::DECIMAL(12,2) AS profit, status_d AS status, channel_d AS channel
 FROM ok""",
 }
+
+
+def price_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Copy the current catalog price and cost onto sale lines that lack them.
+
+    A left join: lines whose product is not in the catalog keep null prices and
+    fail the column rules downstream.
+    """
+    catalog = products.select("product_id", F.col("unit_price").alias("_list_price"),
+                              F.col("cost_price").alias("_list_cost"))
+    out = lines.join(catalog, "product_id", "left")
+    for column, listed in (("unit_price", "_list_price"), ("cost_price", "_list_cost")):
+        out = (out.withColumn(column, F.coalesce(F.col(column), F.col(listed)))
+               if column in lines.columns else out.withColumn(column, F.col(listed)))
+    return out.drop("_list_price", "_list_cost")

@@ -453,3 +453,8 @@ LEFT JOIN t ON x.rep_id = t.rep_id LEFT JOIN m ON x.rep_id = m.rep_id"""
 
 
 REFERENCE_SQL = _sql()
+
+
+def sales_mix(sales: DataFrame, by: str) -> DataFrame:
+    """Count and share of sales per status, channel or discount rate."""
+    return discount_mix(sales) if by == "discount" else label_mix(sales, by)

@@ -83,6 +83,12 @@ def _distinct_targets(targets: DataFrame) -> DataFrame:
             .distinct())
 
 
+def attach_targets(actuals: DataFrame, targets: DataFrame) -> DataFrame:
+    """Left-join rep-month actuals to the targets of the same rep and calendar month;
+    target_month may be any day of its month and identical repeats count once."""
+    return actuals.join(_distinct_targets(targets), ["rep_id", "sale_month"], "left")
+
+
 def attainment_pct(actual: str | Column, target: str | Column) -> Column:
     """actual x 100 / target, rounded half away from zero to 2 places; null for a null
     or zero target."""
@@ -111,7 +117,7 @@ def rep_performance(sales: DataFrame, reps: DataFrame, targets: DataFrame) -> Da
                     F.sum("profit").cast("decimal(22,2)").alias("actual_profit"),
                     F.count(F.lit(1)).alias("total_orders")))
     with_rep = actuals.join(reps.select("rep_id", "rep_name", "region", "department"), "rep_id")
-    joined = with_rep.join(_distinct_targets(targets), ["rep_id", "sale_month"], "left")
+    joined = attach_targets(with_rep, targets)
     return (joined
             .withColumn("target_achieved_pct", attainment_pct("actual_revenue", "revenue_target"))
             .select(*REP_PERFORMANCE_COLUMNS))

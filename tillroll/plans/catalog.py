@@ -63,6 +63,11 @@ def load_products(spark: SparkSession, intake: DataFrame, products: DataFrame,
 TARGET_OUTPUT = ["target_id", "rep_id", "target_month", "revenue_target", "unit_target"]
 
 
+def month_targets(quotas: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Stamp per-rep quotas with the first day of the as-of month."""
+    return quotas.withColumn("target_month", F.trunc(F.lit(str(as_of)).cast("date"), "month"))
+
+
 def plan_month_targets(quotas: DataFrame, targets: DataFrame, reps: DataFrame,
                        as_of: dt.date | str) -> DataFrame:
     """Quota rows stamped with the first day of the as-of month and new target ids.
@@ -71,11 +76,11 @@ def plan_month_targets(quotas: DataFrame, targets: DataFrame, reps: DataFrame,
     quotas is a one-row aggregate joined onto every row, so the decision is
     taken on the executors, not by collecting on the driver.
     """
-    month = F.trunc(F.lit(str(as_of)).cast("date"), "month")
     unknown = (quotas.join(reps.select("rep_id"), "rep_id", "left_anti")
                .agg(F.count(F.lit(1)).alias("_unknown")))
-    stamped = (quotas.crossJoin(F.broadcast(unknown)).where(F.col("_unknown") == 0)
-               .select("rep_id", month.alias("target_month"), "revenue_target", "unit_target"))
+    stamped = (month_targets(quotas, as_of).crossJoin(F.broadcast(unknown))
+               .where(F.col("_unknown") == 0)
+               .select("rep_id", "target_month", "revenue_target", "unit_target"))
     order = [F.col("rep_id").asc(), F.col("revenue_target").asc(), F.col("unit_target").asc()]
     numbered = ordering.number_rows(stamped, order, name="target_id")
     base = targets.agg(F.max("target_id").alias("_max"))
