@@ -214,7 +214,7 @@ SELECT {select} FROM s {where} {group}
 _HEADLINE_SQL = """
   sum(revenue)::DECIMAL(38,2) AS total_revenue, sum(profit)::DECIMAL(38,2) AS total_profit,
   count(*)::BIGINT AS total_orders, coalesce(sum(quantity), 0)::BIGINT AS total_units,
-  coalesce(CAST(sum(profit) AS DOUBLE) * 100 / nullif(CAST(sum(revenue) AS DOUBLE), 0), 0)
+  coalesce(CAST(sum(profit) * 100 AS DOUBLE) / nullif(CAST(sum(revenue) AS DOUBLE), 0), 0)
     AS profit_margin_pct,
   coalesce(CAST(sum(revenue) AS DOUBLE) / nullif(count(*), 0), 0) AS avg_order_value"""
 
@@ -223,7 +223,7 @@ KPI_MEASURES_SQL = _summarised(_HEADLINE_SQL)
 KPI_CARDS_SQL = _summarised("""
   sum(revenue)::DECIMAL(38,2) AS total_revenue,
   coalesce(CAST(sum(revenue) AS DOUBLE) / nullif(count(*), 0), 0) AS avg_order_value,
-  coalesce(CAST(sum(profit) AS DOUBLE) * 100 / nullif(CAST(sum(revenue) AS DOUBLE), 0), 0)
+  coalesce(CAST(sum(profit) * 100 AS DOUBLE) / nullif(CAST(sum(revenue) AS DOUBLE), 0), 0)
     AS profit_margin_pct,
   count(*)::BIGINT AS total_orders""")
 
@@ -305,7 +305,7 @@ TARGET_ACHIEVEMENT_SQL = f"""
 WITH r AS ({_summarised("sum(revenue)::DECIMAL(38,2) AS total_revenue")}),
 t AS (SELECT sum(revenue_target)::DECIMAL(38,2) AS total_target_revenue FROM targets)
 SELECT r.total_revenue, t.total_target_revenue,
-       coalesce(CAST(r.total_revenue AS DOUBLE) * 100
+       coalesce(CAST(r.total_revenue * 100 AS DOUBLE)
                 / nullif(CAST(t.total_target_revenue AS DOUBLE), 0), 0)
          AS target_achievement_pct
 FROM r, t
@@ -317,7 +317,7 @@ WITH r AS ({_summarised("CAST(date_trunc('month', sale_ts) AS DATE) AS month, "
 t AS (SELECT CAST(date_trunc('month', target_month) AS DATE) AS month,
              sum(revenue_target)::DECIMAL(38,2) AS target_revenue FROM targets GROUP BY 1)
 SELECT coalesce(r.month, t.month) AS month, r.revenue, t.target_revenue,
-       coalesce(CAST(r.revenue AS DOUBLE) * 100 / nullif(CAST(t.target_revenue AS DOUBLE), 0),
+       coalesce(CAST(r.revenue * 100 AS DOUBLE) / nullif(CAST(t.target_revenue AS DOUBLE), 0),
                 0) AS achievement_pct
 FROM r FULL OUTER JOIN t ON r.month = t.month
 """
