@@ -141,8 +141,8 @@ def held_out(doc_id="doc_id"):
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that a model learned from ``labels`` scores 0.5 or more."""
-    return score(docs, fit(docs, labels)).where("score >= 0.5").drop("score")
+    """The rows of ``docs`` that a model scores 0.5 or more; held-out labels are not used."""
+    return score(docs, fit(docs.where(~held_out()), labels)).where("score >= 0.5").drop("score")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -75,7 +75,7 @@ def _pieces(texts: DataFrame, window: int) -> DataFrame:
                  range_hashes(hashes, begin, end).view(np.int64), pa.array(data, pa.binary())],
                 ["row_key", "start", "anchor", "digest", "symbols"])
 
-    return texts.select("row_key", "runs", "text").mapInArrow(
+    return texts.select("row_key", "doc_id", "runs", "text").mapInArrow(
         run, "row_key long, start int, anchor long, digest long, symbols binary")
 
 
@@ -203,8 +203,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     judged on the texts as given. A null text has no words. Rows that are equal count as
     copies of each other.
 
-    Words that no other text could repeat never leave their task: runs of windows go on only if
-    another run has the same anchor.
+    Runs of windows are compared only if another run has the same anchor. Both joins with the
+    texts take the same columns, so Spark shuffles the texts once.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     runs = _runs(keyed, window)
