@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillroll.llm.text import map_texts, scramble, slices, text_bytes, words
+from tillroll.session import checkpointed
 
 SIMILARITY = 0.8
 RARITY_BUCKETS = 1 << 18
 
 
 def token_rarity(docs: DataFrame) -> np.ndarray:
-    """How often the words of each hash bucket occur in all texts; its size is fixed."""
+    """For each hash bucket of words, how often they occur in all texts, in 255 steps.
+
+    The steps follow the logarithm of the count; the table's size does not depend on the corpus.
+    """
     def run(batches):
         counts = np.zeros(RARITY_BUCKETS, np.int64)
         for part in slices(batches, "text"):
@@ -26,8 +30,8 @@ def token_rarity(docs: DataFrame) -> np.ndarray:
 
     sums = docs.select("text").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(
         F.sum("n").alias("n")).toPandas()
-    rarity = np.zeros(RARITY_BUCKETS, np.int64)
-    rarity[sums.bucket] = sums.n
+    rarity = np.zeros(RARITY_BUCKETS, np.uint64)
+    rarity[sums.bucket] = np.minimum(np.log2(sums.n) * 6, 255).astype(np.uint64)
     return rarity
 
 
@@ -41,16 +45,19 @@ def _line_sets(texts: pa.Array, rarity: np.ndarray) -> tuple:
     found = words(data, offsets)
     breaks = np.flatnonzero(data == 0x0A)
     text = np.searchsorted(found.first, np.arange(len(found.start)), "right") - 1
-    line = np.searchsorted(breaks, found.start)
+    line = np.searchsorted(breaks, found.start) + text
     hashes = found.hashes()
-    order = np.lexsort((hashes, rarity[hashes % RARITY_BUCKETS], line, text))
-    text, line, hashes = text[order], line[order], hashes[order]
-    new = (np.diff(text, prepend=-1) != 0) | (np.diff(line, prepend=-1) != 0)
-    keep = new | (np.diff(hashes, prepend=np.uint64(0)) != 0)
+    key = line.astype(np.uint64) << np.uint64(40) | rarity[hashes % RARITY_BUCKETS] << np.uint64(32) \
+        | hashes >> np.uint64(32)
+    order = np.argsort(key)
+    key, hashes = key[order], hashes[order]
+    new = np.diff(line[order], prepend=-1) != 0
+    keep = new | (key != np.roll(key, 1)) | (hashes != np.roll(hashes, 1))
     start = np.flatnonzero(new[keep])
-    text, line, hashes = text[keep], line[keep], hashes[keep]
-    number = line[start] - np.searchsorted(breaks, offsets[text[start]])
-    return text[start], number, np.diff(np.append(start, len(hashes))), start, hashes
+    first = order[keep][start]
+    text, hashes = text[first], hashes[keep]
+    number = line[first] - text - np.searchsorted(breaks, offsets[text])
+    return text, number, np.diff(np.append(start, len(hashes))), start, hashes
 
 
 def _lines(keyed: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
@@ -79,27 +86,37 @@ def _lines(keyed: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame
                      "digest long, n int, signature long, prefix array<int>", run)
 
 
-def _near_pairs(sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of word sets that share a prefix word and could still be similar enough.
+def _could_match(a: DataFrame, b: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (later, earlier) of word sets that share a prefix word and could be similar enough.
 
     The shared word's positions bound what the sets can have in common, and so do their
     lengths and the number of bits in which their signatures differ.
     """
-    rows = sets.select("digest", "n", "signature", F.posexplode("prefix").alias("at", "word"))
-    a, b = rows.alias("a"), rows.alias("b")
-    both = F.expr("a.n + b.n")
     common = F.least(F.expr("a.n - a.at"), F.expr("b.n - b.at"),
                      F.expr("(a.n + b.n - bit_count(a.signature ^ b.signature)) div 2"))
-    return a.join(b, F.expr("a.word = b.word and a.digest < b.digest")).where(
-        common * (1 + similarity) >= both * similarity - 1e-9).select(
-        F.col("a.digest").alias("one"), F.col("b.digest").alias("other")).distinct()
+    return a.alias("a").join(b.alias("b"), F.expr("a.word = b.word and b.place < a.place")).where(
+        common * (1 + similarity) >= F.expr("a.n + b.n") * similarity - 1e-9).select(
+        F.struct("a.digest", "a.place").alias("later"), F.struct("b.digest", "b.place").alias("earlier")
+    ).distinct()
+
+
+def _matched(keyed: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """``digest`` of every later set whose similarity to an earlier one is confirmed."""
+    needed = pairs.select(F.explode(F.array("later.place", "earlier.place")).alias("p")).groupBy(
+        "p.row_key").agg(F.collect_set("p.line").alias("lines"))
+    full = _word_sets(keyed.join(needed, "row_key")).dropDuplicates(["digest"])
+    common = F.size(F.array_intersect("x", "y"))
+    return pairs.select(F.col("later.digest").alias("one"), F.col("earlier.digest").alias("other")) \
+        .join(full.toDF("one", "x"), "one").join(full.toDF("other", "y"), "other").where(
+        common >= similarity * (F.size("x") + F.size("y") - common) - 1e-9).select(
+        F.col("one").alias("digest")).distinct()
 
 
 def _word_sets(texts: DataFrame) -> DataFrame:
     """``digest`` and all word hashes of the lines listed in ``lines``."""
     def run(batches):
         for part in slices(batches, "text"):
-            text, line, n, start, hashes = _line_sets(part.column("text"), np.zeros(RARITY_BUCKETS))
+            text, line, n, start, hashes = _line_sets(part.column("text"), np.zeros(RARITY_BUCKETS, np.uint64))
             wanted = [set(x) for x in part.column("lines").to_pylist()]
             take = [i for i, (t, k) in enumerate(zip(text.tolist(), line.tolist())) if k in wanted[t]]
             sets = [hashes[start[i]:start[i] + n[i]] for i in take]
@@ -112,28 +129,27 @@ def _word_sets(texts: DataFrame) -> DataFrame:
 
 
 def repeated_lines(keyed: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``row_key`` and the numbers of the lines to remove from that text."""
+    """``row_key`` and the numbers of the lines to remove from that text.
+
+    A set is compared with the earliest one of each prefix word first. That settles most of a
+    large group of near copies, and only sets still without a match are joined with all others,
+    so such a group does not turn into all its pairs.
+    """
     lines = _lines(keyed, token_rarity(keyed), similarity)
-    place = F.struct("doc_id", "row_key", "line")
-    sets = lines.groupBy("digest").agg(
-        F.min(place).alias("first"), F.count("*").alias("copies"), F.first("n").alias("n"),
-        F.first("signature").alias("signature"), F.first("prefix").alias("prefix"))
-    pairs = _near_pairs(sets, similarity)
-    first = sets.select("digest", "first", "copies")
-    placed = pairs.join(first.toDF("one", "a", "_"), "one").join(first.toDF("other", "b", "__"), "other")
-    placed = placed.select("one", "other", "a", "b")
-    needed = placed.select(F.explode(F.array("a", "b")).alias("p")).groupBy("p.row_key").agg(
-        F.collect_set("p.line").alias("lines"))
-    full = _word_sets(keyed.join(needed, "row_key")).dropDuplicates(["digest"])
-    common = F.size(F.array_intersect("x", "y"))
-    near = placed.join(full.toDF("one", "x"), "one").join(full.toDF("other", "y"), "other").where(
-        common >= similarity * (F.size("x") + F.size("y") - common) - 1e-9)
-    later = near.select(F.when(F.col("a") < F.col("b"), F.col("other")).otherwise(F.col("one"))
-                        .alias("digest")).distinct().withColumn("late", F.lit(True))
-    gone = first.join(later, "digest", "left").where("copies > 1 or late")
+    sets = checkpointed(lines.groupBy("digest").agg(F.count("*").alias("copies"), F.min(F.struct(
+        "doc_id", "row_key", "line", "n", "signature", "prefix")).alias("set")))
+    place = F.struct("set.doc_id", "set.row_key", "set.line").alias("place")
+    rows = sets.select("digest", place, "set.n", "set.signature", F.posexplode("set.prefix").alias(
+        "at", "word"))
+    heads = rows.groupBy("word").agg(F.min(F.struct("place", "digest", "n", "signature", "at"))
+                                     .alias("head")).select("word", "head.*")
+    settled = checkpointed(_matched(keyed, _could_match(rows, heads, similarity), similarity))
+    others = _could_match(rows.join(settled, "digest", "left_anti"), rows, similarity)
+    late = settled.union(_matched(keyed, others, similarity)).withColumn("late", F.lit(True))
+    gone = sets.select("digest", "copies", place).join(late, "digest", "left").where("copies > 1 or late")
     return lines.select("digest", "row_key", "doc_id", "line").join(gone, "digest").where(
-        F.col("late").isNotNull() | (place != F.col("first"))).groupBy("row_key").agg(
-        F.collect_set("line").alias("gone"))
+        F.col("late").isNotNull() | (F.struct("doc_id", lines.row_key, "line") != F.col("place"))) \
+        .groupBy("row_key").agg(F.collect_set("line").alias("gone"))
 
 
 def row_key() -> Column:
