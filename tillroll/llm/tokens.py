@@ -10,12 +10,12 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-MAX_PIECES = 1_000_000
-MAX_KEPT_LENGTH = 64
+MAX_PIECES, MAX_LETTERS = 500_000, 20_000_000
 
 
 @lru_cache(maxsize=2)
@@ -24,6 +24,18 @@ def encoder(path: str) -> PieceEncoder:
     return (SentencePieces if path.endswith(".model") else JsonPieces)(path)
 
 
+class Codes(dict):
+    """Numbers pieces in the order in which they are first looked up; ``new`` lists them."""
+
+    def __init__(self) -> None:
+        self.new: list[str] = []
+
+    def __missing__(self, piece: str) -> int:
+        self[piece] = code = len(self)
+        self.new.append(piece)
+        return code
+
+
 class PieceEncoder:
     """Token ids of texts, with the ids of common pieces kept for later texts."""
 
@@ -31,8 +43,7 @@ class PieceEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.codes: dict[str, int] = {}
-        self.used = 0
+        self.codes, self.letters = Codes(), 0
         self.ids = np.empty(1 << 16, np.int32)
         self.ends = np.zeros(1 << 16, np.int64)
 
@@ -44,31 +55,28 @@ class PieceEncoder:
 
     def _codes(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Codes of all pieces of the texts, and where each text's pieces end."""
-        if len(self.codes) > MAX_PIECES:
+        if len(self.codes) > MAX_PIECES or self.letters > MAX_LETTERS:
             self.forget()
-        split = [self.pieces(t) for t in texts]
-        known = self.codes
-        new = list({p: None for pieces in split for p in pieces if p not in known})
-        for at in range(0, len(new), 1 << 14):
-            part = new[at:at + (1 << 14)]
-            self._learn(part, self.encode_pieces(part))
-        found = [known[p] for pieces in split for p in pieces]
-        for piece in new:
-            if len(piece) > MAX_KEPT_LENGTH:
-                del known[piece]
-        return np.array(found, np.int64), np.cumsum([len(p) for p in split])
-
-    def _learn(self, pieces: list[str], encoded: list[list[int]]) -> None:
-        first = self.used
+        codes, found, ends = self.codes.__getitem__, [], []
+        for text in texts:
+            found += map(codes, self.pieces(text))
+            ends.append(len(found))
+        new, self.codes.new = self.codes.new, []
+        first = len(self.codes) - len(new)
+        for at in range(0, len(new), 1 << 13):
+            part = new[at:at + (1 << 13)]
+            self._learn(first + at, self.encode_pieces(part))
+        self.letters += sum(map(len, new))
+        return np.array(found, np.int64), np.array(ends, np.int64)
+
+    def _learn(self, first: int, encoded: list[list[int]]) -> None:
         lengths = np.cumsum([len(e) for e in encoded])
-        flat = np.array([i for e in encoded for i in e], np.int32)
+        flat = np.fromiter(chain.from_iterable(encoded), np.int32, int(lengths[-1]))
         start = self.ends[first]
         self.ids = _room(self.ids, start + len(flat))
-        self.ends = _room(self.ends, first + len(pieces) + 1)
+        self.ends = _room(self.ends, first + len(encoded) + 1)
         self.ids[start:start + len(flat)] = flat
-        self.ends[first + 1:first + len(pieces) + 1] = start + lengths
-        self.codes.update(zip(pieces, range(first, first + len(pieces))))
-        self.used = first + len(pieces)
+        self.ends[first + 1:first + len(encoded) + 1] = start + lengths
 
     def count(self, texts: list[str]) -> np.ndarray:
         """Number of tokens of each text."""
