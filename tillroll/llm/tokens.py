@@ -101,6 +101,7 @@ class JsonPieces(PieceEncoder):
     """Byte-pair tokenizers whose split patterns never join a word to white space after it."""
 
     cut = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
+    word = re.compile(f"[^{SPACES}]+")
 
     def __init__(self, path: str) -> None:
         super().__init__()
@@ -108,7 +109,8 @@ class JsonPieces(PieceEncoder):
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
-        self.pieces = self.cut.findall
+        drops_spaces = not self.library.encode(" \n", add_special_tokens=False).ids
+        self.pieces = (self.word if drops_spaces else self.cut).findall
 
     def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
         encoded = self.library.encode_batch_fast(pieces, add_special_tokens=False)
