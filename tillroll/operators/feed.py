@@ -22,7 +22,7 @@ REQUIRED = ["sale_ts", "customer_id", "product_id", "rep_id", "quantity", "unit_
 PARENTS = [("customer_id", "customers"), ("product_id", "products"), ("rep_id", "sales_reps")]
 
 # A feed time must be written exactly as yyyy-MM-dd HH:mm:ss.
-_TS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)$"
+_TS_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
 
 
 def feed_lines(feed: DataFrame) -> DataFrame:

@@ -41,6 +41,11 @@ def summary_input(sales: DataFrame, products: DataFrame, customers: DataFrame,
     return money.with_money(joined).withColumn("sale_day", calendar.day("sale_ts"))
 
 
+def _exact_mean(rate: str) -> Column:
+    """Mean of a decimal column with enough places that rounding it once is right."""
+    return F.try_divide(F.sum(rate).cast("decimal(18,2)"), F.count(rate).cast("decimal(12,0)"))
+
+
 def summarise_days(rows: DataFrame, keep_keys: bool = False) -> DataFrame:
     """Roll keyed sale rows up to the daily summary grain.
 
@@ -54,7 +59,7 @@ def summarise_days(rows: DataFrame, keep_keys: bool = False) -> DataFrame:
         F.sum("quantity").cast("bigint").alias("total_units"),
         F.sum("revenue").cast("decimal(22,2)").alias("total_revenue"),
         F.sum("profit").cast("decimal(22,2)").alias("total_profit"),
-        F.round(F.avg("discount"), 4).cast("decimal(8,4)").alias("avg_discount"),
+        F.round(_exact_mean("discount"), 4).cast("decimal(8,4)").alias("avg_discount"),
     )
     if keep_keys:
         return out.select(*SUMMARY_COLUMNS, *SUMMARY_GROUP_KEYS[1:])

@@ -8,6 +8,7 @@ written data with it.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -64,14 +65,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, setting a local one only when none is configured.
 
     A cluster names its shared folder in ``spark.checkpoint.dir``; that
-    setting always wins. Only a session without one (a laptop or a test)
-    gets a fresh folder of its own.
+    setting always wins. Only a session in local mode without one (a laptop or a test)
+    gets a fresh folder of its own; on a cluster a missing setting is an error.
     """
     existing = checkpoint_dir(spark)
     if existing:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(existing)
         return existing
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="tillroll-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return local

@@ -37,32 +37,6 @@ def check_schema(stored: T.StructType, declared: T.StructType, name: str) -> Non
         )
 
 
-FACT_TABLES = ("sale_history", "sale_feed")
-
-# Largest table that is shuffled round-robin to spread a scan with few files.
-SPREAD_MAX_BYTES = 1 << 30
-
-
-def spread(df: DataFrame, path: str) -> DataFrame:
-    """Spread a small scan over all cores when it is stored in fewer files than cores.
-
-    A file of a small table usually holds one row group, which one task reads,
-    so the joins and partial aggregations after it would run in one or two
-    tasks. Such a table (at most ``SPREAD_MAX_BYTES``) is shuffled round-robin
-    over the cores; any larger table is returned as it is, so big scans never
-    pay an extra shuffle. The decision reads file-system metadata only.
-    """
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    summary = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()) \
-        .getContentSummary(hpath)
-    cores = spark.sparkContext.defaultParallelism
-    if summary.getLength() <= SPREAD_MAX_BYTES and summary.getFileCount() < cores:
-        return df.repartition(cores)
-    return df
-
-
 _STORED_SCHEMAS: dict[tuple[str, str], tuple[tuple, T.StructType]] = {}
 
 
@@ -92,14 +66,12 @@ def load_table(spark: SparkSession, root: str, name: str,
     """Scan one table with its declared schema, failing on a schema mismatch.
 
     The stored schema is the one Spark infers from the Parquet footers; the
-    scan itself then uses the declared schema. Fact tables are spread over the
-    cores when they are stored in fewer splits than there are cores.
+    scan itself then uses the declared schema.
     """
     declared = schema or schemas.TABLES[name]
     path = table_path(root, name)
     check_schema(stored_schema(spark, path), declared, name)
-    df = spark.read.schema(declared).parquet(path)
-    return spread(df, path) if name in FACT_TABLES else df
+    return spark.read.schema(declared).parquet(path)
 
 
 @dataclass(frozen=True)
