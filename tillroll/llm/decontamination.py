@@ -104,7 +104,7 @@ def without_benchmark_items(docs: DataFrame, benchmark: DataFrame,
     """The rows of ``docs`` in which no benchmark item occurs."""
     hit = find_items(docs, benchmark, window).where("n_hit > 0").select(
         F.col("doc_id").alias("hit_id")).distinct()
-    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left_anti")
+    return docs.join(hit, docs.doc_id.eqNullSafe(hit.hit_id), "left_anti")
 
 
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:

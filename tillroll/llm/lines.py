@@ -166,14 +166,15 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Data
     """
     docs = docs.drop("n_lines", "n_removed")
     gone = repeated_lines(docs.select(row_key(), "doc_id", "text"), similarity)
-    rows = docs.select(row_key(), *docs.columns).join(gone, "row_key", "left")
     names = docs.columns
+    rows = docs.join(gone, F.xxhash64(docs.doc_id, docs.text) == gone.row_key, "left").select(
+        *[docs[n] for n in names], gone.gone)
     schema = StructType([*docs.schema, StructField("n_lines", LongType()), StructField("n_removed", LongType())])
 
     def run(batches):
         for part in slices(batches, "text"):
             texts, total, removed = [], [], []
-            for text, lines in zip(part.column("text").to_pylist(), part.column("gone").to_pylist()):
+            for text, lines in zip(part.column("text").to_pylist(), part.column(len(names)).to_pylist()):
                 split, lines = (text or "").split("\n"), set(lines or ())
                 total.append(len(split))
                 removed.append(len(lines))
@@ -181,11 +182,11 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Data
                              if lines else text)
             texts = pa.array(texts, pa.string())
             yield pa.record_batch(
-                [*(texts if n == "text" else part.column(n) for n in names),
+                [*(texts if n == "text" else part.column(i) for i, n in enumerate(names)),
                  pa.array(total, pa.int64()), pa.array(removed, pa.int64())],
                 [*names, "n_lines", "n_removed"])
 
-    return rows.drop("row_key").mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:

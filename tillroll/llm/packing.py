@@ -17,8 +17,9 @@ from tillroll.session import new_work_dir
 
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 100_000
-SIZE_GROUPS = 16
+SIZE_GROUPS = (4, 8, 16)
 MAX_LARGE = 5
+MOST_WASTE = 0.02
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int,
@@ -51,19 +52,25 @@ def pack(lengths: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> tuple[np.ndarr
 
     Linear grouping: large lengths are sorted and cut into groups of equal count, and each is
     rounded up to the largest of its group. With so few sizes, whole configurations of a
-    sequence are compared, and the one that wastes least is used as often as its sizes
-    last. Real lengths then take the places of the rounded ones, and small ones go wherever they
-    fit best.
+    sequence are compared, and those that waste little are used as often as their sizes last,
+    the fullest first. Real lengths take the places of the rounded ones. The small lengths, and
+    large ones that no such configuration took, then go wherever they fit best, longest first.
+    The number of groups that needs the fewest sequences is taken.
     """
+    return min((_pack(lengths, capacity, n) for n in SIZE_GROUPS),
+               key=lambda placed: placed[0].max(initial=0))
+
+
+def _pack(lengths: np.ndarray, capacity: int, size_groups: int) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(-lengths, kind="stable")
     n_large = int((lengths > capacity // (MAX_LARGE + 1)).sum())
-    stacks = [g.tolist() for g in np.array_split(order[:n_large], SIZE_GROUPS) if len(g)]
+    stacks = [g.tolist() for g in np.array_split(order[:n_large], size_groups) if len(g)]
     sizes = [int(lengths[s[0]]) for s in stacks]
     sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
     room: dict[int, list[int]] = defaultdict(list)
     used = 0
-    configurations = sorted(_configurations(sizes, capacity), key=lambda c: (-c[0], c[1][::-1]))
-    for _, chosen in configurations:
+    full = [c for c in _configurations(sizes, capacity) if c[0] >= capacity * (1 - MOST_WASTE)]
+    for _, chosen in sorted(full, key=lambda c: (-c[0], c[1][::-1])):
         counts = {g: chosen.count(g) for g in chosen}
         for _ in range(min(len(stacks[g]) // n for g, n in counts.items())):
             at = 0
@@ -74,7 +81,9 @@ def pack(lengths: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> tuple[np.ndarr
             room[capacity - at].append(used)
             used += 1
     free = sum(1 << r for r, s in room.items() if s)
-    for item in order[n_large:].tolist():
+    left_over = np.sort([i for stack in stacks for i in stack]).astype(np.int64)
+    left_over = left_over[np.argsort(-lengths[left_over], kind="stable")]
+    for item in [*left_over.tolist(), *order[n_large:].tolist()]:
         size = int(lengths[item])
         fits = free >> size
         if fits:
