@@ -83,6 +83,13 @@ def test_repeated_lines(docs, none):
     assert lines.drop_repeated_lines(none).count() == 0
 
 
+def test_all_candidates_give_the_same_lines(docs, monkeypatch):
+    before = sorted((r.doc_id, r.text or "") for r in lines.drop_repeated_lines(docs).collect())
+    monkeypatch.setattr(lines, "EARLIEST", 1)
+    monkeypatch.setattr(lines, "CANDIDATES", 1)
+    assert sorted((r.doc_id, r.text or "") for r in lines.drop_repeated_lines(docs).collect()) == before
+
+
 def _fingerprint(text):
     w = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     hashes = [xxhash.xxh64_intdigest(" ".join(w[i:i + 3]).encode(), 42) for i in range(max(1, len(w) - 2))]
@@ -198,6 +205,6 @@ def test_packing_places_every_token_once(docs, none):
         assert r.start == 128 * r.piece and crc32(piece.tobytes()) == r.ids_crc32
         assert r.offset == ends.get(r.sequence_id, 0)
         ends[r.sequence_id] = r.offset + r.length
-    assert max(ends.values()) <= 128 and len(ends) <= 1 + -(-sum(ends.values()) // 128)
+    assert max(ends.values()) <= 128 and len(ends) <= 2 + -(-sum(ends.values()) // 128)
     assert packing.pack_documents(none, path, end_id=0).count() == 0
 

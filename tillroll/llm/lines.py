@@ -13,6 +13,7 @@ from tillroll.session import checkpointed
 
 SIMILARITY = 0.8
 RARITY_BUCKETS = 1 << 18
+EARLIEST, CANDIDATES = 64, 2
 
 
 def token_rarity(docs: DataFrame) -> np.ndarray:
@@ -86,30 +87,65 @@ def _lines(keyed: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame
                      "digest long, n int, signature long, prefix array<int>", run)
 
 
-def _could_match(a: DataFrame, b: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (later, earlier) of word sets that share a prefix word and could be similar enough.
+def _first_candidates(rows: DataFrame, similarity: float) -> DataFrame:
+    """``one, other``: for each set and prefix word, the first sets before it that could match.
 
-    The shared word's positions bound what the sets can have in common, and so do their
-    lengths and the number of bits in which their signatures differ.
+    The shared word's positions bound what two sets can have in common, and so do their lengths
+    and the number of bits in which their signatures differ. A null ``other`` says that there may
+    be more candidates than the CANDIDATES found among the first EARLIEST sets of the word.
     """
+    def run(batches):
+        held = [np.empty(0, np.int64)] * 5
+        for batch in batches:
+            fresh = [c.to_numpy(zero_copy_only=False).astype(np.int64) for c in batch.columns[:5]]
+            word, digest, n, at, signature = columns = [np.append(h, f) for h, f in zip(held, fresh)]
+            head = np.searchsorted(word, word)
+            row = np.arange(len(held[0]), len(word))
+            more, pairs = [row[row - head[row] > EARLIEST]], []
+            found = np.zeros(len(word), np.int8)
+            for step in range(EARLIEST):
+                row = row[(row - head[row] > step) & (found[row] < CANDIDATES)]
+                first = head[row] + step
+                differ = np.bitwise_count((signature[row] ^ signature[first]).view(np.uint64))
+                both = n[row] + n[first]
+                common = np.minimum(np.minimum(n[row] - at[row], n[first] - at[first]),
+                                    (both - differ) // 2)
+                fits = common * (1 + similarity) >= both * similarity - 1e-9
+                pairs.append((digest[row[fits]], digest[first[fits]]))
+                found[row[fits]] += 1
+            more.append(np.flatnonzero(found == CANDIDATES))
+            one, other = (np.concatenate(x) for x in zip(*pairs))
+            more = digest[np.unique(np.concatenate(more))]
+            yield pa.record_batch([pa.array(np.append(one, more)), pa.concat_arrays(
+                [pa.array(other), pa.nulls(len(more), pa.int64())])], ["one", "other"])
+            if len(word):
+                last = slice(head[-1], head[-1] + EARLIEST)
+                held = [c[last] for c in columns]
+
+    return rows.repartition("word").sortWithinPartitions("word", "doc_id", "line").select(
+        "word", "digest", "n", "at", "signature", "doc_id", "line").mapInArrow(
+        run, "one long, other long").distinct()
+
+
+def _all_candidates(rest: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
+    """``one, other``: every pair of a set of ``rest`` with any set that could match it."""
     common = F.least(F.expr("a.n - a.at"), F.expr("b.n - b.at"),
                      F.expr("(a.n + b.n - bit_count(a.signature ^ b.signature)) div 2"))
-    return a.alias("a").join(b.alias("b"), F.expr("a.word = b.word and b.place < a.place")).where(
-        common * (1 + similarity) >= F.expr("a.n + b.n") * similarity - 1e-9).select(
-        F.struct("a.digest", "a.place").alias("later"), F.struct("b.digest", "b.place").alias("earlier")
-    ).distinct()
+    return rest.alias("a").join(rows.alias("b"), F.expr("a.word = b.word and a.digest <> b.digest")).where(
+        common * (1 + similarity) >= F.expr("a.n + b.n") * similarity - 1e-9).selectExpr(
+        "a.digest one", "b.digest other").distinct()
 
 
-def _matched(keyed: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """``digest`` of every later set whose similarity to an earlier one is confirmed."""
-    needed = pairs.select(F.explode(F.array("later.place", "earlier.place")).alias("p")).groupBy(
-        "p.row_key").agg(F.collect_set("p.line").alias("lines"))
+def _matched(keyed: DataFrame, pairs: DataFrame, places: DataFrame, similarity: float) -> DataFrame:
+    """``digest`` of the later set of every pair whose similarity is confirmed."""
+    pairs = pairs.join(places.toDF("one", "a"), "one").join(places.toDF("other", "b"), "other")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("p")).groupBy("p.row_key").agg(
+        F.collect_set("p.line").alias("lines"))
     full = _word_sets(keyed.join(needed, "row_key")).dropDuplicates(["digest"])
     common = F.size(F.array_intersect("x", "y"))
-    return pairs.select(F.col("later.digest").alias("one"), F.col("earlier.digest").alias("other")) \
-        .join(full.toDF("one", "x"), "one").join(full.toDF("other", "y"), "other").where(
+    return pairs.join(full.toDF("one", "x"), "one").join(full.toDF("other", "y"), "other").where(
         common >= similarity * (F.size("x") + F.size("y") - common) - 1e-9).select(
-        F.col("one").alias("digest")).distinct()
+        F.when(F.expr("a < b"), F.col("other")).otherwise(F.col("one")).alias("digest")).distinct()
 
 
 def _word_sets(texts: DataFrame) -> DataFrame:
@@ -131,21 +167,27 @@ def _word_sets(texts: DataFrame) -> DataFrame:
 def repeated_lines(keyed: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``row_key`` and the numbers of the lines to remove from that text.
 
-    A set is compared with the earliest one of each prefix word first. That settles most of a
-    large group of near copies, and only sets still without a match are joined with all others,
-    so such a group does not turn into all its pairs.
+    A set is compared with a few early sets of each prefix word first. That settles most of a
+    large group of near copies. Only a set still without a match that had more candidates is
+    then compared with all of them, so such a group does not turn into all its pairs.
     """
     lines = _lines(keyed, token_rarity(keyed), similarity)
     sets = checkpointed(lines.groupBy("digest").agg(F.count("*").alias("copies"), F.min(F.struct(
         "doc_id", "row_key", "line", "n", "signature", "prefix")).alias("set")))
     place = F.struct("set.doc_id", "set.row_key", "set.line").alias("place")
-    rows = sets.select("digest", place, "set.n", "set.signature", F.posexplode("set.prefix").alias(
-        "at", "word"))
-    heads = rows.groupBy("word").agg(F.min(F.struct("place", "digest", "n", "signature", "at"))
-                                     .alias("head")).select("word", "head.*")
-    settled = checkpointed(_matched(keyed, _could_match(rows, heads, similarity), similarity))
-    others = _could_match(rows.join(settled, "digest", "left_anti"), rows, similarity)
-    late = settled.union(_matched(keyed, others, similarity)).withColumn("late", F.lit(True))
+    places = sets.select("digest", place)
+
+    def by_word(some: DataFrame) -> DataFrame:
+        return some.select("digest", "set.doc_id", "set.line", "set.n", "set.signature",
+                           F.posexplode("set.prefix").alias("at", "word"))
+
+    early = checkpointed(_first_candidates(by_word(sets), similarity))
+    settled = checkpointed(_matched(keyed, early.where("other is not null"), places, similarity))
+    rest = early.where("other is null").select(F.col("one").alias("digest")).join(
+        settled, "digest", "left_anti")
+    others = _all_candidates(by_word(sets.join(rest, "digest", "left_semi")), by_word(sets), similarity)
+    late = settled.union(_matched(keyed, others, places, similarity)).distinct().withColumn(
+        "late", F.lit(True))
     gone = sets.select("digest", "copies", place).join(late, "digest", "left").where("copies > 1 or late")
     return lines.select("digest", "row_key", "doc_id", "line").join(gone, "digest").where(
         F.col("late").isNotNull() | (F.struct("doc_id", lines.row_key, "line") != F.col("place"))) \
