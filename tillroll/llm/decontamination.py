@@ -26,7 +26,7 @@ def _word_pairs(rows: DataFrame, key: str) -> DataFrame:
                        .alias("at", "pair")).select(key, "at", "pair.*")
 
 
-def _small(table: DataFrame) -> DataFrame:
+def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Have ``table`` sent to all tasks if it has few rows; otherwise both sides are shuffled."""
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
@@ -66,11 +66,11 @@ def find_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
     items = checkpointed(items.select(F.xxhash64("words").alias("item"), "words", "ids"))
     pairs = _word_pairs(docs.select("doc_id", normal_words().alias("words")), "doc_id")
     own = _word_pairs(items, "item").select("word", "next").where("next is not null").distinct()
-    counts = pairs.join(_small(own), ["word", "next"]).groupBy("word", "next").count()
+    counts = pairs.join(broadcast_if_small(own), ["word", "next"]).groupBy("word", "next").count()
     needed = checkpointed(necessary_pairs(items, counts, window)).withColumnRenamed("at", "item_at")
     begin = ["doc_id", "item", (F.col("at") - F.col("item_at")).alias("begin")]
-    found = pairs.join(_small(needed.where("next is not null")), ["word", "next"]).select(*begin)
-    words = _small(needed.where("next is null").drop("next"))
+    found = pairs.join(broadcast_if_small(needed.where("next is not null")), ["word", "next"]).select(*begin)
+    words = broadcast_if_small(needed.where("next is null").drop("next"))
     found = found.union(pairs.join(words, "word").select(*begin)).distinct()
     found = found.join(items, "item").groupBy(F.col("doc_id").alias("found_id")).agg(
         F.collect_list(F.struct("begin", F.col("words").alias("item_words"), "ids")).alias("found"))

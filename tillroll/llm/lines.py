@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tillroll.llm.decontamination import broadcast_if_small
 from tillroll.llm.text import map_texts, scramble, slices, text_bytes, words
 from tillroll.session import checkpointed
 
@@ -141,6 +142,7 @@ def _matched(keyed: DataFrame, pairs: DataFrame, places: DataFrame, similarity:
     pairs = pairs.join(places.toDF("one", "a"), "one").join(places.toDF("other", "b"), "other")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("p")).groupBy("p.row_key").agg(
         F.collect_set("p.line").alias("lines"))
+    needed = broadcast_if_small(checkpointed(needed))
     full = _word_sets(keyed.join(needed, "row_key")).dropDuplicates(["digest"])
     common = F.size(F.array_intersect("x", "y"))
     return pairs.join(full.toDF("one", "x"), "one").join(full.toDF("other", "y"), "other").where(
@@ -185,7 +187,8 @@ def repeated_lines(keyed: DataFrame, similarity: float = SIMILARITY) -> DataFram
     settled = checkpointed(_matched(keyed, early.where("other is not null"), places, similarity))
     rest = early.where("other is null").select(F.col("one").alias("digest")).join(
         settled, "digest", "left_anti")
-    others = _all_candidates(by_word(sets.join(rest, "digest", "left_semi")), by_word(sets), similarity)
+    rest = checkpointed(by_word(sets.join(rest, "digest", "left_semi")))
+    others = checkpointed(_all_candidates(broadcast_if_small(rest), by_word(sets), similarity))
     late = settled.union(_matched(keyed, others, places, similarity)).distinct().withColumn(
         "late", F.lit(True))
     gone = sets.select("digest", "copies", place).join(late, "digest", "left").where("copies > 1 or late")
