@@ -38,6 +38,17 @@ def test_rules_and_model(spark):
     assert urls.judge(pages.where("false")).count() == 0
 
 
+def test_rare_words_decide_among_many(spark):
+    """A site name counts however small its share of all address words is."""
+    many = "a/" * 200_000
+    addresses = [f"http://x.com/{many}", f"http://y.net/{many}", *["http://x.com/"] * 9,
+                 *["http://zebra.net/"] * 3, "http://zebra.org/", "http://x.org/"]
+    pages = spark.createDataFrame([(i, u, "<p>text</p>") for i, u in enumerate(addresses)],
+                                  "page_id long, url string, html string")
+    found = {r.page_id: r.verdict for r in urls.judge(pages, {"com/": "allow", "net/": "block"}).collect()}
+    assert (found[14], found[15]) == ("block", "allow")
+
+
 def test_names_are_split_into_likely_words():
     split = urls.segmenter({"free": 0.4, "bets": 0.3, "be": 0.2, "ts": 0.1})
     assert split("freebets") == ("free", "bets")

@@ -10,6 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.decontamination import broadcast_if_small
+from tillroll.session import checkpointed
+
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
          "net/es/": "block", "net/fr/": "block"}
 LEAST_SHARE = 1e-5
@@ -44,16 +47,9 @@ def word_shares(html: DataFrame) -> dict[str, float]:
     text = F.regexp_replace(F.lower("html"), "<[^>]*>", " ")
     counts = html.select(F.explode(F.regexp_extract_all(text, F.lit("[a-z]+"), F.lit(0)))
                          .alias("word")).groupBy("word").count()
-    return _frequent(counts, "word", "count")
-
-
-def _frequent(counts: DataFrame, key: str, *numbers: str) -> dict:
-    """Rows with a fair share of the total, as a dict from key to shares."""
-    total = counts.agg(*[F.sum(n) for n in numbers]).first()
-    whole = sum(x or 0 for x in total)
-    rows = counts.where(sum((F.col(n) for n in numbers), F.lit(0)) >= LEAST_SHARE * whole)
-    found = {r[key]: tuple(r[n] / whole for n in numbers) for r in rows.collect()}
-    return {k: v[0] for k, v in found.items()} if len(numbers) == 1 else found
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return {r.word: r["count"] / total
+            for r in counts.where(F.col("count") >= LEAST_SHARE * total).collect()}
 
 
 def segmenter(shares: dict[str, float]):
@@ -107,39 +103,31 @@ def judge(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFrame:
     shares = word_shares(pages.select("html"))
     parts = pages.select("page_id", *host_and_path()).withColumn("rule", matching_rule(rules))
     known = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])
-    parts = address_words(parts.withColumn("ruled", known[F.col("rule")]), shares)
+    parts = parts.withColumn("ruled", known[F.col("rule")]).withColumn(
+        "row", F.monotonically_increasing_id())
+    parts = checkpointed(address_words(parts, shares))
     ruled = parts.where("ruled is not null")
     allowed, blocked = (F.col("ruled") == v for v in ("allow", "block"))
     pages_of = ruled.agg(F.count_if(allowed), F.count_if(blocked)).first()
     words = ruled.select("ruled", F.explode("words").alias("word")).groupBy("word").agg(
         F.count_if(allowed).alias("allow"), F.count_if(blocked).alias("block"))
-    odds = _word_odds(_frequent(words, "word", "allow", "block"))
-    start = log((pages_of[0] + 1) / (pages_of[1] + 1))
-    return _with_verdict(parts, odds, start).drop("words", "ruled")
-
+    odds = parts.where("ruled is null").select("row", F.explode("words").alias("word")).join(
+        broadcast_if_small(_word_odds(checkpointed(words))), "word").groupBy("row").agg(
+        F.sum("odds").alias("odds"))
+    # Rounded, as a sum of doubles depends on their order and equal odds have to give zero.
+    total = F.round(F.coalesce("odds", F.lit(0.0)) + log((pages_of[0] + 1) / (pages_of[1] + 1)), 9)
+    return parts.join(odds, "row", "left").select("page_id", "host", "path", "rule", F.coalesce(
+        "ruled", F.when(total >= 0, "allow").otherwise("block")).alias("verdict"))
 
-def _word_odds(shares: dict[str, tuple[float, float]]) -> dict[str, float]:
-    """log of how much likelier a word is in an allowed address than in a blocked one."""
-    totals = [sum(s[i] for s in shares.values()) + LEAST_SHARE * (len(shares) + 1) for i in (0, 1)]
-    return {w: log((a + LEAST_SHARE) / totals[0]) - log((b + LEAST_SHARE) / totals[1])
-            for w, (a, b) in shares.items()}
 
+def _word_odds(counts: DataFrame) -> DataFrame:
+    """``word, odds``: log of how much likelier a word is in an allowed address than in a blocked one.
 
-def _with_verdict(parts: DataFrame, odds: dict[str, float], start: float) -> DataFrame:
-    shared = parts.sparkSession.sparkContext.broadcast(odds)
-    words, ruled = parts.columns.index("words"), parts.columns.index("ruled")
-
-    def run(batches):
-        for batch in batches:
-            verdicts = [known or ("allow" if start + sum(shared.value.get(w, 0.0) for w in found) >= 0
-                                  else "block")
-                        for known, found in zip(batch.column(ruled).to_pylist(),
-                                                batch.column(words).to_pylist())]
-            yield pa.record_batch([*batch.columns, pa.array(verdicts, pa.string())],
-                                  [*batch.schema.names, "verdict"])
-
-    kinds = ", ".join(f"`{name}` {kind}" for name, kind in parts.dtypes)
-    return parts.mapInArrow(run, f"{kinds}, verdict string")
+    Every word counts once more than it occurs, in both classes.
+    """
+    n, allow, block = counts.agg(F.count("*"), F.sum("allow"), F.sum("block")).first()
+    totals = log((block + n) / (allow + n)) if n else 0.0
+    return counts.select("word", (F.log((F.col("allow") + 1) / (F.col("block") + 1)) + totals).alias("odds"))
 
 
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
