@@ -24,6 +24,22 @@ def test_neighbours_equal_brute_force(spark, monkeypatch):
     assert {r.query_id for r in found} == set(range(0, 200, 10))
 
 
+def test_rows_that_repeat_an_id_count_as_one(spark):
+    x = np.random.default_rng(6).normal(size=(60, 4)).astype(np.float32)
+    ids = [*range(40), *[0] * 8, *[7] * 6, *range(20, 26)]
+    x[40:48], x[48:54] = x[0], x[7]
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, x)], "id long, vector array<float>")
+    found = neighbours.nearest(vectors.where("id in (0, 20)"), vectors, k=5).collect()
+    for q in (0, 20):
+        least = {}
+        for i, v in zip(ids, x.astype(float)):
+            for j, w in zip(ids, x.astype(float)):
+                if i == q != j:
+                    least[j] = min(least.get(j, np.inf), np.sqrt(((v - w) ** 2).sum()))
+        own = sorted((r.rank, r.vec_id) for r in found if r.query_id == q)
+        assert own == list(enumerate(sorted(least, key=least.get)[:5], 1))
+
+
 def test_rules_and_model(spark):
     addresses = ["http://A.Example.COM/x?q", "https://example.com/en/1", "http://m.www.example.com/en/",
                  "http://a.net/es/", "http://a.net/de/#f", None, "no scheme", "http://x.com", "://h.net/fr/?"]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import heapq
 from itertools import chain
 
 import numpy as np
@@ -27,10 +26,11 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
 
     Both inputs have ``id`` (long) and ``vector`` (array<float>). A query never finds its own id,
     and only vectors of its own length count. Returns ``query_id, rank, vec_id, score``. The
-    result is exact. Queries and vectors are dealt to blocks of bounded size, and every pair of
-    blocks is one small task.
+    result is exact. Rows that repeat an id count as one: each id is found once at most, at the
+    least distance between any of its vectors and any of the query's. Queries and vectors are
+    dealt to blocks of bounded size, and every pair of blocks is one small task.
     """
-    queries, vectors = usable(queries), usable(vectors)
+    queries, vectors = usable(queries).select("id", "vector").distinct(), usable(vectors)
     across = max(1, -(-queries.count() // BLOCK_QUERIES))
     down = max(1, -(-vectors.count() // BLOCK_VECTORS))
     left = _dealt(queries, across, down, "q", "v")
@@ -44,7 +44,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
         return _table(rows, ["query_id", "vec_id", "score"])
 
     def merge(found: pa.Table) -> pa.Table:
-        best = heapq.nsmallest(k, zip(found["score"].to_pylist(), found["vec_id"].to_pylist()))
+        best = _smallest(k, zip(found["score"].to_pylist(), found["vec_id"].to_pylist()))
         query = found["query_id"][0].as_py()
         return _table([(query, i, d) for d, i in best], ["query_id", "vec_id", "score"]) \
             .add_column(1, "rank", pa.array(range(1, len(best) + 1), pa.int32()))
@@ -86,12 +86,24 @@ def _quantised(x: np.ndarray) -> tuple:
     return whole, scale, np.linalg.norm(x - whole * scale[:, None], axis=1)
 
 
+def _smallest(k: int, found) -> list[tuple[float, int]]:
+    """The ``k`` smallest of (distance, id), each id once."""
+    best: dict[int, float] = {}
+    for distance, i in sorted(found):
+        if len(best) == k:
+            break
+        best.setdefault(i, distance)
+    return [(distance, i) for i, distance in best.items()]
+
+
 def _search(query_ids, queries, vector_ids, vectors, k):
     """(query id, its k best as (distance, id)) within one pair of blocks.
 
     Products of 8-bit vectors bound each distance from both sides. Only pairs whose lower bound
-    could still enter a query's heap are computed from the original vectors.
+    could still be among a query's best are computed from the original vectors.
     """
+    order = np.argsort(vector_ids, kind="stable")
+    vector_ids, vectors = vector_ids[order], vectors[order]
     for q in range(0, len(queries), TILE_QUERIES):
         some, names = queries[q:q + TILE_QUERIES], query_ids[q:q + TILE_QUERIES].tolist()
         best: list[list] = [[] for _ in names]
@@ -106,15 +118,19 @@ def _search(query_ids, queries, vector_ids, vectors, k):
             squares = np.add.outer(length ** 2, length_v ** 2)
             error += 1e-9 * squares
             lower, upper = squares - 2 * (product + error), squares - 2 * (product - error)
-            if len(ids) > k:
-                limit = np.partition(upper, k, axis=1)[:, k]
+            upper[ids == query_ids[q:q + TILE_QUERIES, None]] = np.inf
+            first = np.unique(ids, return_index=True)[1]
+            if len(first) < len(ids):
+                upper = np.minimum.reduceat(upper, first, axis=1)
+            if len(first) >= k:
+                limit = np.partition(upper, k - 1, axis=1)[:, k - 1]
             else:
                 limit = np.full(len(names), np.inf)
             for i, name in enumerate(names):
                 most = min(limit[i], best[i][-1][0] ** 2 * (1 + 1e-9)) if len(best[i]) == k else limit[i]
                 near = np.flatnonzero((lower[i] <= most) & (ids != name))
                 exact = np.sqrt(((tile[near] - some[i]) ** 2).sum(1))
-                best[i] = heapq.nsmallest(k, chain(best[i], zip(exact.tolist(), ids[near].tolist())))
+                best[i] = _smallest(k, chain(best[i], zip(exact.tolist(), ids[near].tolist())))
         yield from zip(names, best)
 
 
