@@ -90,6 +90,19 @@ def test_all_candidates_give_the_same_lines(docs, monkeypatch):
     assert sorted((r.doc_id, r.text or "") for r in lines.drop_repeated_lines(docs).collect()) == before
 
 
+def test_later_sets_of_a_word_are_marked_across_batches(spark):
+    """Sets too different to match: each one past the first 64 may have candidates not looked at."""
+    rows = spark.range(100).selectExpr("1 word", "id digest", "10 n", "9 at", "0L signature", "id doc_id", "0 line")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 10)
+    try:
+        found = lines._first_candidates(rows, 0.8).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert sorted((r.one, r.other) for r in found) == [(i, None) for i in range(65, 100)]
+
+
 def _fingerprint(text):
     w = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     hashes = [xxhash.xxh64_intdigest(" ".join(w[i:i + 3]).encode(), 42) for i in range(max(1, len(w) - 2))]

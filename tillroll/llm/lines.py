@@ -120,7 +120,7 @@ def _first_candidates(rows: DataFrame, similarity: float) -> DataFrame:
             yield pa.record_batch([pa.array(np.append(one, more)), pa.concat_arrays(
                 [pa.array(other), pa.nulls(len(more), pa.int64())])], ["one", "other"])
             if len(word):
-                last = slice(head[-1], head[-1] + EARLIEST)
+                last = slice(head[-1], head[-1] + EARLIEST + 1)
                 held = [c[last] for c in columns]
 
     return rows.repartition("word").sortWithinPartitions("word", "doc_id", "line").select(
