@@ -65,6 +65,15 @@ def test_rare_words_decide_among_many(spark):
     assert (found[14], found[15]) == ("block", "allow")
 
 
+def test_words_of_any_script_count(spark):
+    addresses = [*["http://x.com/news"] * 5, *["http://x.net/%D0%BA%D0%B0%D0%B7%D0%B8%D0%BD%D0%BE"] * 3,
+                 "http://x.org/Казино", "http://x.org/100%/café"]
+    pages = spark.createDataFrame([(i, u, "<p>text</p>") for i, u in enumerate(addresses)],
+                                  "page_id long, url string, html string")
+    found = {r.page_id: r.verdict for r in urls.judge(pages, {"com/": "allow", "net/": "block"}).collect()}
+    assert (found[8], found[9]) == ("block", "allow")
+
+
 def test_names_are_split_into_likely_words():
     split = urls.segmenter({"free": 0.4, "bets": 0.3, "be": 0.2, "ts": 0.1})
     assert split("freebets") == ("free", "bets")

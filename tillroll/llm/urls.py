@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
 from math import log
 
@@ -38,15 +37,19 @@ def matching_rule(rules: dict[str, str]) -> Column:
     return F.coalesce(*fits)
 
 
+def letter_runs(text: Column) -> Column:
+    """Runs of letters of any script with their accents, in lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), F.lit(0))
+
+
 def word_shares(html: DataFrame) -> dict[str, float]:
     """Share of each word among all words of the pages' visible text.
 
     Only words with a share of LEAST_SHARE or more are kept, so there are at most
     1 / LEAST_SHARE of them however many pages are read.
     """
-    text = F.regexp_replace(F.lower("html"), "<[^>]*>", " ")
-    counts = html.select(F.explode(F.regexp_extract_all(text, F.lit("[a-z]+"), F.lit(0)))
-                         .alias("word")).groupBy("word").count()
+    text = F.regexp_replace("html", "<[^>]*>", " ")
+    counts = html.select(F.explode(letter_runs(text)).alias("word")).groupBy("word").count()
     total = counts.agg(F.sum("count")).first()[0] or 0
     return {r.word: r["count"] / total
             for r in counts.where(F.col("count") >= LEAST_SHARE * total).collect()}
@@ -79,18 +82,19 @@ def segmenter(shares: dict[str, float]):
 def address_words(pages: DataFrame, shares: dict[str, float]) -> DataFrame:
     """Add ``words``: the words of every name in the host, and of the path, split where joined."""
     shared = pages.sparkSession.sparkContext.broadcast(shares)
-    host, path = pages.columns.index("host"), pages.columns.index("path")
+    whole = F.regexp_replace(F.concat("host", "path"), "%(?![0-9A-Fa-f]{2})", "%25")
+    pages = pages.withColumn("words", letter_runs(F.url_decode(whole)))
+    at = pages.columns.index("words")
 
     def run(batches):
-        split, names = segmenter(shared.value), re.compile("[a-z]+")
+        split = segmenter(shared.value)
         for batch in batches:
-            rows = [[w for name in names.findall(f"{h}{p}".lower()) for w in split(name)]
-                    for h, p in zip(batch.column(host).to_pylist(), batch.column(path).to_pylist())]
-            yield pa.record_batch([*batch.columns, pa.array(rows, pa.list_(pa.string()))],
-                                  [*batch.schema.names, "words"])
+            columns = list(batch.columns)
+            columns[at] = pa.array([[w for name in names for w in split(name)]
+                                    for names in columns[at].to_pylist()], pa.list_(pa.string()))
+            yield pa.record_batch(columns, batch.schema.names)
 
-    kinds = ", ".join(f"`{name}` {kind}" for name, kind in pages.dtypes)
-    return pages.mapInArrow(run, f"{kinds}, words array<string>")
+    return pages.mapInArrow(run, ", ".join(f"`{name}` {kind}" for name, kind in pages.dtypes))
 
 
 def judge(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFrame:
