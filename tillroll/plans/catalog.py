@@ -50,13 +50,16 @@ def load_products(spark: SparkSession, intake: DataFrame, products: DataFrame,
                   now: dt.datetime | str, products_path: str, quarantine_path: str,
                   run: str | None = None) -> DataFrame:
     """Append accepted intake lines to the products table, quarantine rejected loads,
-    and return the loaded rows with the intake line each came from."""
+    and return the loaded rows with the intake line each came from.
+
+    The quarantine is published first, so a run stopped between the two is finished by a rerun.
+    """
     run = run or uuid.uuid4().hex
     accepted, rejected = plan_product_load(intake, products, now)
     accepted = checkpointed(accepted)
     product_rows = accepted.select(*schemas.PRODUCTS.fieldNames())
-    if files.append_run(spark, product_rows, products_path, run, "load_run"):
-        files.append_run(spark, rejected, quarantine_path, run, "load_run")
+    files.append_run(spark, rejected, quarantine_path, run, "load_run")
+    files.append_run(spark, product_rows, products_path, run, "load_run")
     return accepted
 
 
@@ -93,7 +96,7 @@ def stamp_month_targets(spark: SparkSession, quotas: DataFrame, targets: DataFra
     """Append this month's targets from the per-rep quotas; existing targets stay."""
     run = run or uuid.uuid4().hex
     stamped = checkpointed(plan_month_targets(quotas, targets, reps, as_of))
-    files.append_run(spark, stamped, targets_path, run, "stamp_run")
+    files.append_run(spark, stamped, targets_path, run)
     return stamped
 
 
@@ -134,21 +137,28 @@ def load_dimension(spark: SparkSession, rows: DataFrame, existing: DataFrame, na
     give new ids after the largest stored one, and append the rows as one run.
 
     Rows that come without ids get them in ``order_by`` order; rows that carry
-    ids keep them. The load is all-or-nothing: if any row breaks a rule, nothing
-    is appended and the returned frame holds the violations (key, rule) instead.
+    ids keep them, and an id that is taken or comes twice breaks the rule 'key:<column>'.
+    Values are stored in their declared types. The load is all-or-nothing: if any row breaks
+    a rule, nothing is appended and the returned frame holds the violations (key, rule) instead.
     Whether anything broke a rule is a one-row answer, the only value the
     driver looks at.
     """
     run = run or uuid.uuid4().hex
     filled = quality.apply_defaults(rows, name, now)
-    if key not in rows.columns:
+    taken = None
+    if key in rows.columns:
+        taken = quality.duplicate_keys(filled, [key], existing).select(
+            key, F.lit(f"key:{key}").alias("rule"))
+    else:
         numbered = ordering.number_rows(filled.drop(key), [F.col(order_by).asc()], name=key)
         filled = ordering.add_offset(numbered, existing.agg(F.max(key).alias("_max")),
                                      "_max", key)
     checked = checkpointed(quality.column_rules(filled, name, key))
-    bad = checked.where(F.size("rules") > 0)
+    bad = checked.select(key, F.explode("rules").alias("rule"))
+    if taken is not None:
+        bad = bad.unionByName(taken)
     if not bad.isEmpty():
-        return bad.select(key, F.explode("rules").alias("rule"))
-    loaded = checked.select(*schemas.TABLES[name].fieldNames())
+        return bad
+    loaded = checked.select(*[F.col(f.name).cast(f.dataType) for f in schemas.TABLES[name].fields])
     files.append_run(spark, loaded, table_path, run, "load_run")
     return loaded

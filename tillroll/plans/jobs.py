@@ -3,20 +3,23 @@
 Every job has the signature ``job(spark, root)``. Parameters such as the
 as-of day have keyword defaults matching the reporting calendar of the sales
 data these jobs were set up for; pass other values to run them for another
-day. Jobs that write (ingest, loads, marts, reports) place their output in a
-fresh folder under the session's shared checkpoint folder and return what
-they wrote.
+day. Jobs that keep tables (ingest, loads, marts, alerts) take a ``store`` folder; without
+one they use a lasting folder for that data root under the session's shared checkpoint folder.
+Run again, they add only what is new. Exports go to a fresh folder.
 """
 
 from __future__ import annotations
 
+import uuid
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import dashboard, feed, insights, profiles, quality, star, summaries
 from tillroll.plans import catalog, ingest, layout, marts
-from tillroll.session import checkpointed, new_work_dir
+from tillroll.plans import store as stores
+from tillroll.session import checkpointed, lasting_dir, new_work_dir
+from tillroll.sources import files
 from tillroll.sources.tables import SalesTables, load_sale_history as _scan_history
 
 AS_OF = "2026-11-30"             # as-of day of the daily KPI and month-to-date reports
@@ -46,13 +49,7 @@ def _star(t: SalesTables):
 def register_views(spark, root, as_of=AS_OF):
     """Expose the tables and the three analytical views to ad hoc SQL as temp views;
     returns the list of view names."""
-    t = _t(spark, root)
-    for name in TABLE_NAMES:
-        t.table(name).createOrReplaceTempView(name)
-    summaries.daily_sales_summary(*_star(t)).createOrReplaceTempView("daily_sales_summary")
-    summaries.rep_performance(t.sale_history, t.sales_reps, t.targets) \
-        .createOrReplaceTempView("rep_performance")
-    summaries.today_kpi(t.sale_history, as_of).createOrReplaceTempView("today_kpi")
+    stores.register_views(_t(spark, root), as_of, TABLE_NAMES)
     return spark.sql("SHOW VIEWS").select("viewName")
 
 
@@ -147,11 +144,13 @@ def target_achievement_by_month(spark, root):
     return dashboard.target_achievement_by_month(*_star(t), t.targets)
 
 
-def revenue_alert(spark, root, threshold=THRESHOLD):
-    """The all-time revenue alert; a breach is also appended to an alert table."""
+def revenue_alert(spark, root, threshold=THRESHOLD, store=None):
+    """The all-time revenue alert; a breach is also appended to a lasting alert table."""
     out = dashboard.revenue_alert(*_star(_t(spark, root)), threshold=threshold)
     out = checkpointed(out)
-    out.where("breached").write.mode("append").parquet(new_work_dir(spark, "revenue_alerts"))
+    if out.first().breached:
+        alerts = store or lasting_dir(spark, "revenue_alert", root)
+        files.append_run(spark, out, f"{alerts}/alerts", uuid.uuid4().hex)
     return out
 
 
@@ -359,29 +358,54 @@ def load_sale_history(spark, root):
     return _scan_history(spark, root)
 
 
-def ingest_sale_batches(spark, root):
+def ingest_sale_batches(spark, root, store=None):
+    """Append the feed's new bursts to the sales store; returns all sales it holds from the feed."""
     t = _t(spark, root)
-    work = new_work_dir(spark, "ingest_sale_batches")
-    return ingest.ingest_sale_batches(spark, t.sale_feed, _dims(t), t.sale_history,
-                                      f"{work}/sales_store", f"{work}/quarantine")
+    work = store or lasting_dir(spark, "ingest_sale_batches", root)
+    ingest.ingest_sale_batches(spark, t.sale_feed, _dims(t), t.sale_history,
+                               f"{work}/sales_store", f"{work}/quarantine")
+    return ingest.read_store(spark, f"{work}/sales_store").select(*feed.ACCEPTED_COLUMNS)
 
 
-def load_products(spark, root, now=LOAD_TIME):
-    t = _t(spark, root)
-    work = new_work_dir(spark, "load_products")
-    return catalog.load_products(spark, t.product_intake, t.products, now,
-                                 f"{work}/products", f"{work}/quarantine")
+def merge_ingested_sales(spark, root, as_of=AS_OF, store=None):
+    """Ingest the feed into a lasting sales table, point the dashboard views at that table, and
+    return all of it. Any other job counts the new sales too when it is given the store as root."""
+    kept = stores.SalesStore(spark, store or lasting_dir(spark, "merge_ingested_sales", root))
+    kept.set_up(_t(spark, root))
+    kept.ingest_sales(_t(spark, root).sale_feed)
+    stores.register_views(kept.tables, as_of)
+    return stores.merged_sales(kept)
+
+
+def nightly_load(spark, root, now=LOAD_TIME, as_of=AS_OF, store=None):
+    """Catalog additions, live sales and report marts as one run that can be resumed."""
+    kept = stores.SalesStore(spark, store or lasting_dir(spark, "nightly_load", root))
+    return stores.nightly_load(kept, _t(spark, root), now, as_of)
+
+
+def load_products(spark, root, now=LOAD_TIME, store=None):
+    """Append new supplier files to the products table; returns all products loaded from files."""
+    kept = stores.SalesStore(spark, store or lasting_dir(spark, "load_products", root))
+    kept.set_up(_t(spark, root), ["products"])
+    kept.load_products(_t(spark, root).product_intake, now)
+    return kept.loaded_products.select(*catalog.PRODUCT_OUTPUT)
 
 
-def stamp_month_targets(spark, root, as_of=STAMP_DAY):
+def stamp_month_targets(spark, root, as_of=STAMP_DAY, store=None):
+    """Append the month's targets to the targets table, once a month; returns that month's rows."""
     t = _t(spark, root)
-    work = new_work_dir(spark, "stamp_month_targets")
-    return catalog.stamp_month_targets(spark, t.rep_quotas, t.targets, t.sales_reps, as_of,
-                                       f"{work}/targets")
+    kept = stores.SalesStore(spark, store or lasting_dir(spark, "stamp_month_targets", root))
+    kept.set_up(t, ["targets"])
+    month = str(as_of)[:7]
+    table = f"{kept.path}/targets.parquet"
+    if month not in files.run_names(spark, table):
+        catalog.stamp_month_targets(spark, t.rep_quotas, kept.tables.targets, t.sales_reps, as_of,
+                                    table, month)
+    return spark.read.parquet(f"{table}/run={month}").select(*catalog.TARGET_OUTPUT)
 
 
-def refresh_marts(spark, root, as_of=AS_OF):
-    return marts.refresh_marts(spark, _t(spark, root), new_work_dir(spark, "marts"), as_of)
+def refresh_marts(spark, root, as_of=AS_OF, store=None):
+    return marts.refresh_marts(spark, _t(spark, root), store or lasting_dir(spark, "marts", root), as_of)
 
 
 def write_sales_layout(spark, root):
@@ -389,9 +413,9 @@ def write_sales_layout(spark, root):
                                     f"{new_work_dir(spark, 'sales_layout')}/sales")
 
 
-def repair_late_days(spark, root):
-    return marts.repair_late_days(spark, _t(spark, root),
-                                  f"{new_work_dir(spark, 'repair')}/daily_sales_summary")
+def repair_late_days(spark, root, store=None):
+    work = store or lasting_dir(spark, "repair_late_days", root)
+    return marts.repair_late_days(spark, _t(spark, root), f"{work}/daily_sales_summary")
 
 
 def colocated_daily_summary(spark, root, buckets=None):

@@ -8,6 +8,7 @@ written data with it.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 import uuid
@@ -86,6 +87,13 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{base}/tillroll-runs/{job}/{uuid.uuid4().hex}"
 
 
+def lasting_dir(spark: SparkSession, job: str, root: str) -> str:
+    """The folder in which ``job`` keeps its tables for the data under ``root``, run after run."""
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    source = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return f"{base}/tillroll-tables/{job}/{source}"
+
+
 def checkpointed(df):
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 

@@ -1,7 +1,7 @@
 """Typed scans of the sales tables.
 
 Each table lives at ``<root>/<name>.parquet`` (a file or a folder of
-files). It is read with its declared schema, so Parquet column pruning and
+files, at any depth). It is read with its declared schema, so Parquet column pruning and
 filter pushdown apply, and a stored schema that differs from the declared
 one fails the read instead of silently widening or renaming columns.
 """
@@ -37,6 +37,11 @@ def check_schema(stored: T.StructType, declared: T.StructType, name: str) -> Non
         )
 
 
+def _reader(spark: SparkSession):
+    """A reader that takes in every file below a table's folder, whatever its subfolders are called."""
+    return spark.read.option("recursiveFileLookup", "true")
+
+
 _STORED_SCHEMAS: dict[tuple[str, str], tuple[tuple, T.StructType]] = {}
 
 
@@ -56,7 +61,7 @@ def stored_schema(spark: SparkSession, path: str) -> T.StructType:
     cached = _STORED_SCHEMAS.get(key)
     if cached and cached[0] == stamp:
         return cached[1]
-    inferred = spark.read.parquet(path).schema
+    inferred = _reader(spark).parquet(path).schema
     _STORED_SCHEMAS[key] = (stamp, inferred)
     return inferred
 
@@ -71,7 +76,7 @@ def load_table(spark: SparkSession, root: str, name: str,
     declared = schema or schemas.TABLES[name]
     path = table_path(root, name)
     check_schema(stored_schema(spark, path), declared, name)
-    return spark.read.schema(declared).parquet(path)
+    return _reader(spark).schema(declared).parquet(path)
 
 
 @dataclass(frozen=True)
