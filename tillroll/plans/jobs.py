@@ -14,8 +14,10 @@ import uuid
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.operators import dashboard, feed, insights, profiles, quality, star, summaries
+from tillroll.operators import audit, customers, dashboard, feed, insights, kpi_log, planning
+from tillroll.operators import profiles, quality, star, summaries
 from tillroll.plans import catalog, ingest, layout, marts
 from tillroll.plans import store as stores
 from tillroll.session import checkpointed, lasting_dir, new_work_dir
@@ -25,6 +27,7 @@ from tillroll.sources.tables import SalesTables, load_sale_history as _scan_hist
 AS_OF = "2026-11-30"             # as-of day of the daily KPI and month-to-date reports
 HISTORY_START = "2025-01-01"     # first day of the KPI calendar
 HISTORY_END = "2026-11-30"       # last day of the KPI calendar
+LOG_HOURS = ("2026-12-01 00:00:00", "2026-12-31 23:00:00")  # first and last hour of the KPI log
 STAMP_DAY = "2026-12-15"         # a day of the month whose targets are stamped
 LOAD_TIME = "2026-12-01 00:00:00"  # load time given to products that come without one
 REPORT_WEEK = "2026-11-23"       # Monday of the exported report week
@@ -281,8 +284,38 @@ def target_gap_by_department(spark, root):
     return insights.target_gap_by_department(t.sale_history, t.sales_reps, t.targets)
 
 
+# Planning
+
+def customer_rfm_scores(spark, root):
+    return customers.customer_rfm_scores(_t(spark, root).sale_history)
+
+
+def cross_sell_subcategories(spark, root):
+    t = _t(spark, root)
+    return customers.cross_sell_subcategories(t.sale_history, t.products)
+
+
+def revenue_change_drivers(spark, root):
+    t = _t(spark, root)
+    return planning.revenue_change_drivers(t.sale_history, t.products)
+
+
+def rep_streaks(spark, root):
+    t = _t(spark, root)
+    return planning.rep_streaks(t.sale_history, t.sales_reps, t.targets)
+
+
+def revenue_forecast(spark, root):
+    return planning.revenue_forecast(_t(spark, root).sale_history)
+
+
 # Data quality
 
+def constraint_audit(spark, root):
+    t = _t(spark, root)
+    return audit.constraint_audit({name: t.table(name) for name in audit.KEYS})
+
+
 def orphan_sale_keys(spark, root):
     t = _t(spark, root)
     return quality.orphan_sale_keys(t.sale_history, _dims(t))
@@ -383,6 +416,19 @@ def nightly_load(spark, root, now=LOAD_TIME, as_of=AS_OF, store=None):
     return stores.nightly_load(kept, _t(spark, root), now, as_of)
 
 
+def hourly_kpi_log(spark, root, hours=LOG_HOURS, store=None):
+    """Append the hours not logged yet to the lasting KPI log; logged rows never change."""
+    t = _t(spark, root)
+    log = f"{store or lasting_dir(spark, 'hourly_kpi_log', root)}/log"
+    rows = kpi_log.hourly_kpi_log(t.sale_history, t.sale_feed, _dims(t), *hours)
+    known = files.read_or_empty(spark, log, rows.schema).select(*kpi_log.LOG_COLUMNS)
+    last = known.agg(F.max("logged_at")).first()[0]
+    if last is None or str(last) < str(hours[1]):
+        fresh = rows if last is None else rows.where(F.col("logged_at") > F.lit(last))
+        files.append_run(spark, fresh.coalesce(1), log, str(hours[1]).replace(" ", "T").replace(":", ""))
+    return files.read_or_empty(spark, log, rows.schema).select(*kpi_log.LOG_COLUMNS)
+
+
 def load_products(spark, root, now=LOAD_TIME, store=None):
     """Append new supplier files to the products table; returns all products loaded from files."""
     kept = stores.SalesStore(spark, store or lasting_dir(spark, "load_products", root))
