@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillroll.llm.decontamination import broadcast_if_small
+from tillroll.llm.steps import written
 from tillroll.llm.text import map_texts, scramble, slices, text_bytes, words
-from tillroll.session import checkpointed
 
 SIMILARITY = 0.8
 RARITY_BUCKETS = 1 << 18
@@ -142,7 +142,7 @@ def _matched(keyed: DataFrame, pairs: DataFrame, places: DataFrame, similarity:
     pairs = pairs.join(places.toDF("one", "a"), "one").join(places.toDF("other", "b"), "other")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("p")).groupBy("p.row_key").agg(
         F.collect_set("p.line").alias("lines"))
-    needed = broadcast_if_small(checkpointed(needed))
+    needed = broadcast_if_small(written(needed, "needed_lines"))
     full = _word_sets(keyed.join(needed, "row_key")).dropDuplicates(["digest"])
     common = F.size(F.array_intersect("x", "y"))
     return pairs.join(full.toDF("one", "x"), "one").join(full.toDF("other", "y"), "other").where(
@@ -173,9 +173,9 @@ def repeated_lines(keyed: DataFrame, similarity: float = SIMILARITY) -> DataFram
     large group of near copies. Only a set still without a match that had more candidates is
     then compared with all of them, so such a group does not turn into all its pairs.
     """
-    lines = _lines(keyed, token_rarity(keyed), similarity)
-    sets = checkpointed(lines.groupBy("digest").agg(F.count("*").alias("copies"), F.min(F.struct(
-        "doc_id", "row_key", "line", "n", "signature", "prefix")).alias("set")))
+    lines = written(_lines(keyed, token_rarity(keyed), similarity), "lines")
+    sets = written(lines.groupBy("digest").agg(F.count("*").alias("copies"), F.min(F.struct(
+        "doc_id", "row_key", "line", "n", "signature", "prefix")).alias("set")), "line_sets")
     place = F.struct("set.doc_id", "set.row_key", "set.line").alias("place")
     places = sets.select("digest", place)
 
@@ -183,14 +183,14 @@ def repeated_lines(keyed: DataFrame, similarity: float = SIMILARITY) -> DataFram
         return some.select("digest", "set.doc_id", "set.line", "set.n", "set.signature",
                            F.posexplode("set.prefix").alias("at", "word"))
 
-    early = checkpointed(_first_candidates(by_word(sets), similarity))
-    settled = checkpointed(_matched(keyed, early.where("other is not null"), places, similarity))
+    early = written(_first_candidates(by_word(sets), similarity), "first_candidates")
+    settled = written(_matched(keyed, early.where("other is not null"), places, similarity), "settled_lines")
     rest = early.where("other is null").select(F.col("one").alias("digest")).join(
         settled, "digest", "left_anti")
-    rest = checkpointed(by_word(sets.join(rest, "digest", "left_semi")))
-    others = checkpointed(_all_candidates(broadcast_if_small(rest), by_word(sets), similarity))
-    late = settled.union(_matched(keyed, others, places, similarity)).distinct().withColumn(
-        "late", F.lit(True))
+    rest = written(by_word(sets.join(rest, "digest", "left_semi")), "open_lines")
+    others = written(_all_candidates(broadcast_if_small(rest), by_word(sets), similarity), "all_candidates")
+    late = written(settled.union(_matched(keyed, others, places, similarity)).distinct().withColumn(
+        "late", F.lit(True)), "late_lines")
     gone = sets.select("digest", "copies", place).join(late, "digest", "left").where("copies > 1 or late")
     return lines.select("digest", "row_key", "doc_id", "line").join(gone, "digest").where(
         F.col("late").isNotNull() | (F.struct("doc_id", lines.row_key, "line") != F.col("place"))) \
