@@ -212,8 +212,12 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Data
     docs = docs.drop("n_lines", "n_removed")
     gone = repeated_lines(docs.select(row_key(), "doc_id", "text"), similarity)
     names = docs.columns
-    rows = docs.join(gone, F.xxhash64(docs.doc_id, docs.text) == gone.row_key, "left").select(
-        *[docs[n] for n in names], gone.gone)
+    own = "gone"
+    while own in names:
+        own += "_"
+    gone = gone.select(F.col("row_key").alias(f"{own}_key"), F.col("gone").alias(own))
+    rows = docs.join(gone, F.xxhash64(docs.doc_id, docs.text) == gone[f"{own}_key"], "left").select(
+        *[docs[n] for n in names], gone[own])
     schema = StructType([*docs.schema, StructField("n_lines", LongType()), StructField("n_removed", LongType())])
 
     def run(batches):

@@ -30,7 +30,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int,
     """
     def run(batches):
         for batch in slices(batches, "text"):
-            ids, ends = encoder(tokenizer).encode(batch.column(1).fill_null("").to_pylist())
+            ids, ends = encoder(tokenizer).encode_column(batch.column(1))
             ids = np.insert(ids, ends, end_id)
             lengths = np.diff(ends + np.arange(1, len(ends) + 1), prepend=0)
             pieces = -(-lengths // capacity)

@@ -114,13 +114,13 @@ def _dual_coordinate_descent(sets: list[np.ndarray], sign: np.ndarray, ratio: np
     return QualityModel(weights * ratio, ratio, constant)
 
 
-def score(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``docs`` with a column ``score`` from 0 (bad) to 1 (good), over each row's whole text.
+def score(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
+    """``docs`` with a column ``name`` from 0 (bad) to 1 (good), over each row's whole text.
 
     A null or empty text has no n-grams and gets the score of the model's constant. A column
     of that name is replaced.
     """
-    docs = docs.drop("score")
+    docs = docs.drop(name)
     shared = docs.sparkSession.sparkContext.broadcast(
         (model.weights, model.ratio ** 2, model.constant))
 
@@ -130,9 +130,9 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
             margins = [weights[x].sum() / max(squares[x].sum() ** 0.5, 1e-9)
                        for x in _indicators(part.column("text"))]
             scores = pa.array(1 / (1 + np.exp(-2 * (np.array(margins) + constant))))
-            yield pa.record_batch([*part.columns, scores], [*part.schema.names, "score"])
+            yield pa.record_batch([*part.columns, scores], [*part.schema.names, name])
 
-    return docs.mapInArrow(run, StructType([*docs.schema, StructField("score", DoubleType())]))
+    return docs.mapInArrow(run, StructType([*docs.schema, StructField(name, DoubleType())]))
 
 
 def held_out(doc_id="doc_id"):
@@ -142,7 +142,8 @@ def held_out(doc_id="doc_id"):
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that a model scores 0.5 or more; held-out labels are not used."""
-    return score(docs, fit(docs.where(~held_out()), labels)).where("score >= 0.5").drop("score")
+    name = "_".join([*docs.columns, "score"])  # no column of the input has it
+    return score(docs, fit(docs.where(~held_out()), labels), name).where(F.col(name) >= 0.5).drop(name)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

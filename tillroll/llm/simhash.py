@@ -169,11 +169,14 @@ def _forest(n: int, a: np.ndarray, b: np.ndarray) -> tuple:
 def keep_first_of_each_group(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """The rows of ``docs`` whose doc_id is the smallest of its near-duplicate group.
 
-    Rows without a doc_id stay: nothing says which document they repeat.
+    Of rows that repeat both doc_id and text one stays. Rows without a doc_id stay: nothing says which
+    document they repeat.
     """
     found = near_duplicates(docs, shingle, max_bits)
     later = found.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti")
+    twice = found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = docs.join(later.union(twice), "doc_id", "left_anti")
+    return once.union(docs.join(twice, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(once.columns))
 
 
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -13,15 +13,22 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+
+from tillroll.llm.text import scramble, text_bytes, words
 
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 MAX_PIECES, MAX_LETTERS = 500_000, 20_000_000
+MAX_WORDS, LONG_WORD = 3_000_000, 256
 
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> PieceEncoder:
     """The encoder for a tokenizer file: ``.json`` (tokenizers) or ``.model`` (sentencepiece)."""
-    return (SentencePieces if path.endswith(".model") else JsonPieces)(path)
+    if path.endswith(".model"):
+        return SentencePieces(path)
+    pieces = JsonPieces(path)
+    return SpacelessWords(path) if pieces.drops_spaces else pieces
 
 
 class Codes(dict):
@@ -92,6 +99,10 @@ class PieceEncoder:
         at = np.repeat(start - total[:-1], np.diff(total)) + np.arange(total[-1])
         return self.ids[at], total[ends]
 
+    def encode_column(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``encode`` for an Arrow column of texts; null counts as empty."""
+        return self.encode(column.fill_null("").to_pylist())
+
 
 def _room(array: np.ndarray, size: int) -> np.ndarray:
     return array if size <= len(array) else np.resize(array, max(size, 2 * len(array)))
@@ -109,14 +120,57 @@ class JsonPieces(PieceEncoder):
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
-        drops_spaces = not self.library.encode(" \n", add_special_tokens=False).ids
-        self.pieces = (self.word if drops_spaces else self.cut).findall
+        self.drops_spaces = not self.library.encode(" \n", add_special_tokens=False).ids
+        self.pieces = (self.word if self.drops_spaces else self.cut).findall
 
     def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
         encoded = self.library.encode_batch_fast(pieces, add_special_tokens=False)
         return [e.ids for e in encoded]
 
 
+class SpacelessWords(JsonPieces):
+    """Tokenizers that drop white space, so that every word has its own token ids.
+
+    Words are looked up by 64-bit hashes, all those of a column at once, which leaves room for
+    millions of them. Longer words than LONG_WORD bytes are encoded anew each time, so that nobody
+    can craft two of one hash.
+    """
+
+    def __init__(self, path: str) -> None:
+        super().__init__(path)
+        self.hashes, self.start = np.empty(0, np.uint64), np.empty(0, np.int64)
+        self.size, self.used, self.fresh = np.empty(0, np.int64), 0, 0
+
+    def encode_column(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found = words(*text_bytes(column))
+        hashes = found.hashes()
+        long = np.flatnonzero(found.end - found.start > LONG_WORD)
+        hashes[long] = scramble(np.arange(self.fresh, self.fresh + len(long), dtype=np.uint64))
+        self.fresh += len(long)
+        distinct, first, same = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.hashes) > MAX_WORDS:
+            self.hashes, self.start, self.size, self.used = self.hashes[:0], self.start[:0], self.size[:0], 0
+        place = np.searchsorted(self.hashes, distinct)
+        new = np.append(self.hashes, ~distinct[-1:])[place] != distinct
+        if new.any():
+            at = first[new]
+            encoded = self.encode_pieces([found.data[a:b].tobytes().decode() for a, b in zip(
+                found.start[at].tolist(), found.end[at].tolist())])
+            size = np.array([len(e) for e in encoded])
+            ids = np.fromiter(chain.from_iterable(encoded), np.int32, int(size.sum()))
+            self.ids = _room(self.ids, self.used + len(ids))
+            self.ids[self.used:self.used + len(ids)] = ids
+            for name, values in (("hashes", distinct[new]), ("size", size),
+                                 ("start", self.used + np.cumsum(size) - size)):
+                setattr(self, name, np.insert(getattr(self, name), place[new], values))
+            self.used += len(ids)
+            place = np.searchsorted(self.hashes, distinct)
+        place = place[same]
+        total = np.concatenate(([0], np.cumsum(self.size[place])))
+        at = np.repeat(self.start[place] - total[:-1], np.diff(total)) + np.arange(total[-1])
+        return self.ids[at], total[found.first[1:]]
+
+
 class SentencePieces(PieceEncoder):
     """Sentencepiece models whose pieces have their space marks in front only.
 
