@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +16,8 @@ from tillroll.llm.text import map_texts, scramble, slices, text_bytes, words
 
 SIMILARITY = 0.8
 RARITY_BUCKETS = 1 << 18
-EARLIEST, CANDIDATES = 64, 2
+EARLIEST, CANDIDATES = 512, 8
+BLOCK_ROWS = 1 << 17
 
 
 def token_rarity(docs: DataFrame) -> np.ndarray:
@@ -88,6 +91,19 @@ def _lines(keyed: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame
                      "digest long, n int, signature long, prefix array<int>", run)
 
 
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """The batches in lists of about BLOCK_ROWS rows."""
+    block, rows = [], 0
+    for batch in batches:
+        block.append(batch)
+        rows += len(batch)
+        if rows >= BLOCK_ROWS:
+            yield block
+            block, rows = [], 0
+    if block:
+        yield block
+
+
 def _first_candidates(rows: DataFrame, similarity: float) -> DataFrame:
     """``one, other``: for each set and prefix word, the first sets before it that could match.
 
@@ -97,8 +113,9 @@ def _first_candidates(rows: DataFrame, similarity: float) -> DataFrame:
     """
     def run(batches):
         held = [np.empty(0, np.int64)] * 5
-        for batch in batches:
-            fresh = [c.to_numpy(zero_copy_only=False).astype(np.int64) for c in batch.columns[:5]]
+        for block in _blocks(batches):
+            fresh = [np.concatenate([b.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for b in block])
+                     for i in range(5)]
             word, digest, n, at, signature = columns = [np.append(h, f) for h, f in zip(held, fresh)]
             head = np.searchsorted(word, word)
             row = np.arange(len(held[0]), len(word))
