@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import text
@@ -85,6 +85,22 @@ def summary_shaped(enriched: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def added_up(rows: DataFrame, *by: str) -> DataFrame:
+    """Summary-shaped rows added up to one for each combination of ``by``."""
+    return rows.groupBy(*by).agg(
+        F.sum("total_orders").alias("total_orders"), F.sum("total_units").alias("total_units"),
+        *[F.sum(c).cast("decimal(22,2)").alias(c) for c in ("total_revenue", "total_profit")])
+
+
+def share(value: str, *within: str) -> Column:
+    """Each row's share of the total of ``value``, over all rows or those equal in ``within``.
+
+    Meant for finished groups, whose number does not grow with the sales: without ``within`` all
+    of them meet in one task.
+    """
+    return safe_ratio(F.col(value), F.sum(value).over(Window.partitionBy(*within or [F.lit(0)])))
+
+
 def slice_by_region(rows: DataFrame, regions) -> DataFrame:
     """Keep the rows of the customer regions picked in the slicer, compared ignoring case,
     accents and trailing blanks; no selection keeps every region."""

@@ -1,9 +1,9 @@
 """Datasets behind the dashboard visuals, the measures and the revenue alerts.
 
 All of them run over the summarised sales: those whose product, customer
-and rep all exist. The measures are additive, so they are evaluated on the
-single sales directly rather than on the daily summary, which at the finest
-grain barely shrinks the data and would only add a wide shuffle.
+and rep all exist. The measures are additive, so sales are summed per customer
+and wanted attribute before they meet the customer table. A key account is then
+a few rows in that join, however many sales it has.
 """
 
 from __future__ import annotations
@@ -11,34 +11,33 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import calendar, measures, money, text
 from tillroll.functions.money import safe_ratio
 
 ALERT_THRESHOLD = Decimal("500000.00")
+MEASURED = ["product_id", "quantity", "unit_price", "discount", "cost_price", "revenue", "profit"]
 
 
 def summarised_rows(sales: DataFrame, products: DataFrame, customers: DataFrame,
-                    reps: DataFrame, product_cols=(), customer_cols=(), rep_cols=(),
-                    sale_cols=()) -> DataFrame:
-    """Summary-shaped single sales with all parents, carrying the named attributes.
+                    reps: DataFrame, product_cols=(), customer_cols=(), sale_cols=()) -> DataFrame:
+    """Summary-shaped rows of the sales with all parents, one per customer and combination of
+    the named attributes.
 
-    A dimension whose attributes are not needed is only checked for the key
-    (a semi-join); one whose attributes are needed is inner-joined.
+    ``sale_cols`` may hold expressions over the sales, such as their day. A dimension whose
+    attributes are not needed is only checked for the key (a semi-join).
     """
-    base = sales.select("product_id", "customer_id", "rep_id", "sale_ts", "quantity",
-                        "unit_price", "discount", "cost_price", "status", "channel")
-    for dim, key, cols in ((products, "product_id", product_cols),
-                           (customers, "customer_id", customer_cols),
-                           (reps, "rep_id", rep_cols)):
-        if cols:
-            base = base.join(dim.select(key, *cols), key)
-        else:
-            base = base.join(dim.select(key), key, "left_semi")
-    keep = [*sale_cols, *product_cols, *customer_cols, *rep_cols]
-    return measures.summary_shaped(money.with_money(base), *keep)
+    base = money.with_money(sales.join(reps.select("rep_id"), "rep_id", "left_semi").select(
+        "product_id", "customer_id", "quantity", "unit_price", "discount", "cost_price", *sale_cols))
+    base = base.join(products.select("product_id", *product_cols), "product_id",
+                     "inner" if product_cols else "left_semi")
+    keys = [c for c in base.columns if c not in MEASURED]
+    rows = measures.added_up(measures.summary_shaped(base, *keys), *keys)
+    # An inner join also for the mere check: the optimizer would move a semi-join below the sums.
+    known = customers.select("customer_id", *customer_cols)
+    return rows.join(known if customer_cols else known.distinct(), "customer_id").drop("customer_id")
 
 
 def kpi_measures(sales, products, customers, reps) -> DataFrame:
@@ -61,46 +60,38 @@ def region_slice(sales, products, customers, reps, regions=("North", "East")) ->
     return measures.evaluate(measures.slice_by_region(rows, regions), measures.HEADLINE)
 
 
-def _shown_group(rows: DataFrame, by: list[str | Column], labels: list[str],
-                 aggs: list[Column]) -> DataFrame:
-    """Group on other keys plus the folded ``labels``; show each label's most frequent
-    spelling."""
-    keyed = text.with_keys(rows, *labels)
-    grouped = keyed.groupBy(*by, *[text.key_name(c) for c in labels])
-    return grouped.agg(*[text.shown(c).alias(c) for c in labels], *aggs)
+def by_labels(rows: DataFrame, labels: list[str], names: list[str], by=()) -> DataFrame:
+    """The named measures per ``by`` and label, labels compared ignoring case, accents and
+    trailing blanks and shown in the spelling of most sales."""
+    keys = [*by, *[text.key_name(c) for c in labels]]
+    spelled = measures.added_up(text.with_keys(rows, *labels), *keys, *labels)
+    for c in labels:
+        sales = F.sum("total_orders").over(Window.partitionBy(*keys, c))
+        spelled = spelled.withColumn(f"_{c}_rank", F.struct(-sales, c))
+    return spelled.groupBy(*keys).agg(
+        *[F.min(f"_{c}_rank")[c].alias(c) for c in labels],
+        *[measures.HEADLINE[m]().alias(m) for m in names]).select(*by, *labels, *names)
 
 
 def revenue_trend(sales, products, customers, reps) -> DataFrame:
     """Revenue per sale day and channel."""
-    rows = summarised_rows(sales, products, customers, reps, sale_cols=["sale_ts", "channel"])
-    rows = rows.withColumn("sale_day", calendar.day("sale_ts"))
-    out = _shown_group(rows, ["sale_day"], ["channel"], [measures.total_revenue().alias(
-        "total_revenue")])
-    return out.select("sale_day", "channel", "total_revenue")
+    rows = summarised_rows(sales, products, customers, reps,
+                           sale_cols=[calendar.day("sale_ts").alias("sale_day"), "channel"])
+    return by_labels(rows, ["channel"], ["total_revenue"], by=["sale_day"])
 
 
 def revenue_by_category(sales, products, customers, reps) -> DataFrame:
     """Revenue per product category and subcategory; a null subcategory is its own group."""
     rows = summarised_rows(sales, products, customers, reps,
                            product_cols=["category", "sub_category"])
-    out = _shown_group(rows, [], ["category", "sub_category"],
-                       [measures.total_revenue().alias("total_revenue")])
-    return out.select("category", "sub_category", "total_revenue")
+    return by_labels(rows, ["category", "sub_category"], ["total_revenue"])
 
 
 def revenue_by_region(sales, products, customers, reps) -> DataFrame:
-    """Revenue per customer region and each region's share of the total.
-
-    The total is a one-row aggregate of the per-region rows, so the share needs
-    no second pass over the sales.
-    """
+    """Revenue per customer region and each region's share of the total."""
     rows = summarised_rows(sales, products, customers, reps, customer_cols=["region"])
-    per_region = _shown_group(rows, [], ["region"],
-                              [measures.total_revenue().alias("total_revenue")])
-    total = per_region.agg(F.sum("total_revenue").alias("_all"))
-    return (per_region.crossJoin(F.broadcast(total))
-            .withColumn("share", safe_ratio(F.col("total_revenue"), F.nullif("_all", F.lit(0))))
-            .select("region", "total_revenue", "share"))
+    return by_labels(rows, ["region"], ["total_revenue"]).withColumn(
+        "share", measures.share("total_revenue"))
 
 
 def rep_scorecard(performance: DataFrame) -> DataFrame:
@@ -128,8 +119,9 @@ def daily_revenue_alert(sales, products, customers, reps,
                         threshold: Decimal = ALERT_THRESHOLD) -> DataFrame:
     """The alert on each day's revenue, every calendar day from the first to the last
     stored sale day, so quiet days show up as breaches."""
-    rows = summarised_rows(sales, products, customers, reps, sale_cols=["sale_ts"])
-    per_day = rows.groupBy(calendar.day("sale_ts").alias("sale_day")).agg(
+    rows = summarised_rows(sales, products, customers, reps,
+                           sale_cols=[calendar.day("sale_ts").alias("sale_day")])
+    per_day = rows.groupBy("sale_day").agg(
         F.sum("total_revenue").alias("_rev"))
     span = sales.agg(F.min(calendar.day("sale_ts")).alias("_first"),
                      F.max(calendar.day("sale_ts")).alias("_last"))
@@ -158,8 +150,9 @@ def target_achievement(sales, products, customers, reps, targets) -> DataFrame:
 
 def target_achievement_by_month(sales, products, customers, reps, targets) -> DataFrame:
     """Revenue and targets both cut to the same calendar month."""
-    rows = summarised_rows(sales, products, customers, reps, sale_cols=["sale_ts"])
-    revenue = rows.groupBy(calendar.month_start("sale_ts").alias("month")).agg(
+    rows = summarised_rows(sales, products, customers, reps,
+                           sale_cols=[calendar.month_start("sale_ts").alias("month")])
+    revenue = rows.groupBy("month").agg(
         measures.total_revenue().alias("revenue"))
     target = targets.groupBy(calendar.month_start("target_month").alias("month")).agg(
         F.sum("revenue_target").cast("decimal(38,2)").alias("target_revenue"))
@@ -177,11 +170,9 @@ def completed_revenue(sales, products, customers, reps) -> DataFrame:
 
 def measures_by_channel_month(sales, products, customers, reps) -> DataFrame:
     """The six headline measures per calendar month and sales channel."""
-    rows = summarised_rows(sales, products, customers, reps, sale_cols=["sale_ts", "channel"])
-    rows = rows.withColumn("sale_month", calendar.month_start("sale_ts"))
-    out = _shown_group(rows, ["sale_month"], ["channel"],
-                       [f().alias(name) for name, f in measures.HEADLINE.items()])
-    return out.select("sale_month", "channel", *measures.HEADLINE)
+    rows = summarised_rows(sales, products, customers, reps,
+                           sale_cols=[calendar.month_start("sale_ts").alias("sale_month"), "channel"])
+    return by_labels(rows, ["channel"], list(measures.HEADLINE), by=["sale_month"])
 
 
 def week_window(sales: DataFrame, week_start: dt.date | str | None) -> DataFrame:

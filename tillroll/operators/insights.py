@@ -3,10 +3,10 @@ channel share within each customer region, and the target gap per department."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import calendar, money, text
+from tillroll.functions import calendar, measures, money, text
 from tillroll.functions.money import safe_ratio
 from tillroll.operators import dashboard, summaries
 
@@ -16,36 +16,33 @@ def rep_monthly_trend(sales: DataFrame, reps: DataFrame) -> DataFrame:
     revenue and the change in percent (null when the rep sold nothing that month or
     its revenue was zero).
 
-    The previous month comes from a join of the rep-month rows with themselves
-    shifted by one month, so a gap month is not mistaken for the previous one.
+    The previous row of a rep counts only if it is of the month before, so a gap month is not
+    mistaken for the previous one.
     """
     monthly = (money.with_money(sales.select("rep_id", "sale_ts", "quantity", "unit_price",
                                              "discount", "cost_price"))
                .groupBy("rep_id", calendar.month_start("sale_ts").alias("sale_month"))
                .agg(F.sum("revenue").cast("decimal(22,2)").alias("revenue"),
-                    F.count(F.lit(1)).alias("orders"))
-               .join(reps.select("rep_id", "rep_name"), "rep_id"))
-    previous = monthly.select("rep_id", F.add_months("sale_month", 1).alias("sale_month"),
-                              F.col("revenue").alias("previous_revenue"))
-    joined = monthly.join(previous, ["rep_id", "sale_month"], "left")
+                    F.count(F.lit(1)).alias("orders")))
+    before = F.lag(F.struct("sale_month", "revenue")).over(
+        Window.partitionBy("rep_id").orderBy("sale_month"))
+    monthly = monthly.withColumn("_before", before).withColumn("previous_revenue", F.when(
+        F.col("_before.sale_month") == F.add_months("sale_month", -1), F.col("_before.revenue")))
     change = summaries.attainment_pct(F.col("revenue") - F.col("previous_revenue"),
                                       "previous_revenue")
-    return joined.select("rep_id", "rep_name", "sale_month", "revenue", "orders",
-                         "previous_revenue", change.alias("change_pct"))
+    return monthly.join(reps.select("rep_id", "rep_name"), "rep_id").select(
+        "rep_id", "rep_name", "sale_month", "revenue", "orders", "previous_revenue",
+        change.alias("change_pct"))
 
 
 def channel_share_by_region(sales, products, customers, reps) -> DataFrame:
     """Revenue per customer region and channel, and the channel's share of its region."""
     rows = dashboard.summarised_rows(sales, products, customers, reps,
                                      customer_cols=["region"], sale_cols=["channel"])
-    keyed = text.with_keys(rows, "region", "channel")
-    per_pair = keyed.groupBy(text.key_name("region"), text.key_name("channel")).agg(
-        text.shown("region").alias("region"), text.shown("channel").alias("channel"),
-        F.sum("total_revenue").cast("decimal(38,2)").alias("revenue"))
-    totals = per_pair.groupBy(text.key_name("region")).agg(F.sum("revenue").alias("_region"))
-    return (per_pair.join(totals, text.key_name("region"))
-            .withColumn("share", safe_ratio(F.col("revenue"), F.col("_region")))
-            .select("region", "channel", "revenue", "share"))
+    pairs = dashboard.by_labels(rows, ["region", "channel"], ["total_revenue"])
+    pairs = text.with_keys(pairs.withColumnRenamed("total_revenue", "revenue"), "region")
+    return pairs.withColumn("share", measures.share("revenue", text.key_name("region"))).select(
+        "region", "channel", "revenue", "share")
 
 
 def target_gap_by_department(sales, reps, targets) -> DataFrame:
@@ -86,13 +83,14 @@ def customer_retention_by_cohort(sales: DataFrame) -> DataFrame:
     """
     active = (sales.select("customer_id", calendar.month_start("sale_ts").alias("month"))
               .distinct())
-    cohorts = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    per_month = (active.join(cohorts, "customer_id")
-                 .groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("customers")))
-    return (per_month.join(sizes, "cohort_month")
-            .select("cohort_month", "month", "customers", "cohort_size",
-                    safe_ratio(F.col("customers"), F.col("cohort_size")).alias("retention")))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    per_month = (active.withColumn("cohort_month", first).groupBy("cohort_month", "month")
+                 .agg(F.count(F.lit(1)).alias("customers")))
+    # All of a cohort bought in its own month.
+    size = F.max(F.when(F.col("month") == F.col("cohort_month"), F.col("customers"))).over(
+        Window.partitionBy("cohort_month"))
+    return per_month.withColumn("cohort_size", size).withColumn(
+        "retention", safe_ratio(F.col("customers"), F.col("cohort_size")))
 
 
 # Reference SQL (DuckDB) stating each report's result, for the tests.

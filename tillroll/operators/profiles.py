@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import calendar, money, text
+from tillroll.functions import calendar, measures, money, text
 from tillroll.functions.money import safe_ratio
 from tillroll.operators import summaries
 
@@ -75,18 +75,12 @@ def hour_band_profile(sales: DataFrame) -> DataFrame:
                  F.sum("revenue").cast("decimal(22,2)").alias("revenue")))
 
 
-def _with_share(counts: DataFrame) -> DataFrame:
-    total = counts.agg(F.sum("orders").alias("_all"))
-    return (counts.crossJoin(F.broadcast(total))
-            .withColumn("share", safe_ratio(F.col("orders"), F.col("_all"))).drop("_all"))
-
-
 def label_mix(sales: DataFrame, label: str) -> DataFrame:
     """Count and share of sales per spelling-insensitive label (status or channel)."""
     keyed = text.with_keys(sales.select(label), label)
     counts = keyed.groupBy(text.key_name(label)).agg(
         text.shown(label).alias(label), F.count(F.lit(1)).alias("orders"))
-    return _with_share(counts).select(label, "orders", "share")
+    return counts.select(label, "orders", measures.share("orders").alias("share"))
 
 
 def status_mix(sales: DataFrame) -> DataFrame:
@@ -100,7 +94,7 @@ def channel_mix(sales: DataFrame) -> DataFrame:
 def discount_mix(sales: DataFrame) -> DataFrame:
     """Count and share of sales per discount rate."""
     counts = sales.groupBy("discount").agg(F.count(F.lit(1)).alias("orders"))
-    return _with_share(counts).select("discount", "orders", "share")
+    return counts.withColumn("share", measures.share("orders"))
 
 
 def price_deviation(sales: DataFrame, products: DataFrame,

@@ -18,13 +18,13 @@ SALE_PARENTS = [("customer_id", "customers"), ("product_id", "products"),
 
 def orphan_sale_keys(sales: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """One row per stored sale and foreign key whose value its parent table lacks."""
-    parts = [
-        sales.select("sale_id", key).where(F.col(key).isNotNull())
-        .join(dims[table].select(key), key, "left_anti")
-        .select("sale_id", F.lit(key).alias("key_name"), F.col(key).alias("key_value"))
-        for key, table in SALE_PARENTS
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    rows, missing = sales.select("sale_id", *[key for key, _ in SALE_PARENTS]), []
+    for key, table in SALE_PARENTS:
+        known = dims[table].select(key).distinct().withColumn(f"_{table}", F.lit(True))
+        rows = rows.join(known, key, "left")
+        missing.append(F.when(F.col(key).isNotNull() & F.col(f"_{table}").isNull(), F.struct(
+            F.lit(key).alias("key_name"), F.col(key).cast("bigint").alias("key_value"))))
+    return rows.select("sale_id", F.inline(F.array_compact(F.array(*missing))))
 
 
 def orphan_target_reps(targets: DataFrame, reps: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.functions import calendar, money, text
-from tillroll.operators import dashboard, summaries
+from tillroll.operators import dashboard, star, summaries
 from tillroll.operators import feed as feed_ops
 
 HOURLY_COLUMNS = ["hour_start", "channel", "orders", "revenue"]
@@ -63,8 +63,8 @@ def hourly_revenue_stream(sales: DataFrame) -> DataFrame:
 def revenue_total_stream(sales: DataFrame, products: DataFrame, customers: DataFrame,
                          reps: DataFrame) -> DataFrame:
     """All-time revenue of the summarised sales, one row updated on every trigger."""
-    rows = dashboard.summarised_rows(sales, products, customers, reps)
-    return rows.agg(F.sum("total_revenue").alias("_rev"))
+    rows = money.with_revenue(star.with_parents(sales, products, customers, reps))
+    return rows.agg(F.sum("revenue").alias("_rev"))
 
 
 def alert_columns(threshold: Decimal) -> list[Column]:
