@@ -9,6 +9,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tillroll.llm import decontamination, lines, packing, quality, repeats, simhash, token_counts
 from tillroll.llm import token_files, tokens
@@ -222,3 +223,36 @@ def test_packing_places_every_token_once(docs, none):
     assert len(ends) == 86  # the fewest possible for these lengths, by exhaustive search
     assert packing.pack_documents(none, path, end_id=0).count() == 0
 
+
+
+def test_quality_weights_reach_the_least_loss():
+    random = np.random.default_rng(5)
+    sets = [np.sort(random.choice(40, 6, replace=False)) for _ in range(60)]
+    sign, ratio = np.where(random.random(60) < 0.6, 1, -1), np.zeros(quality.FEATURES)
+    ratio[:40] = random.normal(size=40)
+    rows = np.zeros((60, 41))
+    for row, s in zip(rows, sets):
+        row[s], row[40] = ratio[s] / np.linalg.norm(ratio[s]), 1
+
+    def loss(w, cost):
+        return w @ w / 2 + cost * np.maximum(0, 1 - sign * (rows @ w)).sum()
+
+    for cost in (0.3, 3.0):
+        model = quality._dual_coordinate_descent(sets, sign, ratio, cost, rounds=3000)
+        # Brute force: gradient steps on the dual, cut to its box.
+        signed, dual = rows * sign[:, None], np.zeros(60)
+        for _ in range(100_000):
+            dual = np.clip(dual + 0.01 * (1 - signed @ (signed.T @ dual)), 0, cost)
+        found = np.append(model.weights[:40] / ratio[:40], model.constant)
+        assert loss(found, cost) == pytest.approx(loss(signed.T @ dual, cost), rel=1e-3)
+
+
+def test_quality_ratios_count_every_labelled_document(spark):
+    texts = ["good words here", "", None, "bad bad bad bad", "other good words", "bad words"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    known = quality.ngram_sets(docs).withColumn("quality", F.expr("int(doc_id not in (3, 5))"))
+    counts = np.ones((2, quality.FEATURES))
+    for row in known.collect():
+        counts[row.quality, np.frombuffer(row.ngrams, "<u2")] += 1
+    share = counts / counts.sum(1, keepdims=True)
+    assert np.allclose(quality._log_count_ratios(known), np.log(share[1] / share[0]))

@@ -94,7 +94,7 @@ def _log_count_ratios(known: DataFrame) -> np.ndarray:
 
 
 def _dual_coordinate_descent(sets: list[np.ndarray], sign: np.ndarray, ratio: np.ndarray,
-                             cost: float = 1.0, rounds: int = 10) -> QualityModel:
+                             cost: float = 3.0, rounds: int = 10) -> QualityModel:
     """Linear support vectors on length-normalised, ratio-scaled indicators.
 
     Each step solves one row's dual variable exactly, between 0 and ``cost``.
