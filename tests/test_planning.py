@@ -10,7 +10,7 @@ from tests import fixtures as fx
 from tests.conftest import data_dir
 from tests.test_feed import dims, line, make_feed
 from tillroll import schemas
-from tillroll.operators import audit, customers, kpi_log, planning
+from tillroll.operators import attainment, audit, customers, identities, kpi_log, planning
 from tillroll.plans import jobs
 
 
@@ -99,3 +99,29 @@ def test_a_late_sale_leaves_earlier_hours_unchanged(spark, tmp_dir):
     first = jobs.hourly_kpi_log(spark, data_dir("sf0.001"), hours, tmp_dir).collect()
     more = jobs.hourly_kpi_log(spark, data_dir("sf0.001"), (hours[0], "2026-12-02 09:00:00"), tmp_dir).collect()
     assert len(first) == 30 and len(more) == 34 and set(first) < set(more)
+
+
+def test_a_target_counts_as_reached_at_its_first_time(spark):
+    at = dt.datetime
+    rows = [(at(2024, 3, 1, 9, 5), 1, 1, 1, 1, "60.00"), (at(2024, 3, 1, 9, 50), 1, 1, 1, 1, "20.00"),
+            (at(2024, 3, 2, 10, 0), 1, 1, 1, 1, "20.00"), (at(2024, 3, 2, 10, 0), 2, 1, 1, -3, "20.00"),
+            (at(2024, 3, 2, 10, 30), 1, 1, 1, 2, "40.00"), (at(2024, 3, 2, 10, 40), 1, 1, 1, -2, "40.00"),
+            (at(2024, 4, 1, 0, 0), 1, 1, 1, 9, "99.00")]
+    goals = spark.createDataFrame([(1, 1, dt.date(2024, 3, 9), D("100.00"), 2), (2, 1, dt.date(2024, 3, 1), D("90.00"), 0),
+                                   (3, 2, dt.date(2024, 3, 1), D("0.00"), 1), (4, 99, dt.date(2024, 3, 1), D("1.00"), 1)],
+                                  schemas.TARGETS)
+    out = attainment.target_reached_times(_sales(spark, rows), fx.reps(spark), goals).collect()
+    assert {r.rep_id: tuple(r)[2:] for r in out} == {
+        1: (D("100.00"), 2, at(2024, 3, 2, 10, 30), at(2024, 3, 1, 9, 50)), 2: (D("0.00"), 1, None, None)}
+
+
+def test_matching_customer_records_chain(spark):
+    # Made-up records: 1-2 share an email, 2-3 name and place, and 10 to 40 form one long chain.
+    rows = [(1, "Ann", "a@x", "Rome"), (2, "Bob", " A@X ", "Rome"), (3, "BOB ", None, "rome"), (4, "Bob", "", "Bern"),
+            (5, "Cid", " ", "Bern")]
+    order = [10 + (7 * i) % 31 for i in range(31)]
+    rows += [(c, f"n{(i + 1) // 2}", f"m{i // 2}@x", "Oslo") for i, c in enumerate(order)]
+    people = spark.createDataFrame([(c, n, e, t, "S", "North", "Consumer", fx.T0) for c, n, e, t in rows], schemas.CUSTOMERS)
+    out = {r.customer_id: (r.identity_id, r.records) for r in identities.customer_identities(people).collect()}
+    assert out == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1), 5: (5, 1), **{c: (10, 31) for c in order}}
+    assert identities.customer_identities(people.where("false")).count() == 0

@@ -80,7 +80,7 @@ def daily_sales_summary(sales: DataFrame, products: DataFrame, customers: DataFr
     return summarise_days(summary_input(sales, products, customers, reps))
 
 
-def _distinct_targets(targets: DataFrame) -> DataFrame:
+def distinct_targets(targets: DataFrame) -> DataFrame:
     """Targets cut to month start; identical repeats of a rep-month value count once."""
     return (targets
             .select("rep_id", calendar.month_start("target_month").alias("sale_month"),
@@ -91,7 +91,7 @@ def _distinct_targets(targets: DataFrame) -> DataFrame:
 def attach_targets(actuals: DataFrame, targets: DataFrame) -> DataFrame:
     """Left-join rep-month actuals to the targets of the same rep and calendar month;
     target_month may be any day of its month and identical repeats count once."""
-    return actuals.join(_distinct_targets(targets), ["rep_id", "sale_month"], "left")
+    return actuals.join(distinct_targets(targets), ["rep_id", "sale_month"], "left")
 
 
 def attainment_pct(actual: str | Column, target: str | Column) -> Column:

@@ -16,7 +16,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import audit, customers, dashboard, feed, insights, kpi_log, planning
+from tillroll.operators import attainment, audit, customers, dashboard, feed, identities, insights
+from tillroll.operators import kpi_log, planning
 from tillroll.operators import profiles, quality, star, summaries
 from tillroll.plans import catalog, ingest, layout, marts
 from tillroll.plans import store as stores
@@ -305,6 +306,20 @@ def rep_streaks(spark, root):
     return planning.rep_streaks(t.sale_history, t.sales_reps, t.targets)
 
 
+def target_reached_times(spark, root):
+    t = _t(spark, root)
+    return attainment.target_reached_times(t.sale_history, t.sales_reps, t.targets)
+
+
+def revenue_reconciliation(spark, root):
+    t = _t(spark, root)
+    return attainment.revenue_reconciliation(*_star(t), t.targets)
+
+
+def customer_identities(spark, root):
+    return identities.customer_identities(_t(spark, root).customers)
+
+
 def revenue_forecast(spark, root):
     return planning.revenue_forecast(_t(spark, root).sale_history)
 
