@@ -144,3 +144,22 @@ def test_retention_counts_each_customer_once_per_month(spark):
     assert (out[(feb, feb)].customers, out[(feb, feb)].cohort_size) == (1, 1)
     assert out[(feb, mar)].retention == 1.0
     assert (out[(mar, mar)].customers, out[(mar, mar)].cohort_size) == (1, 1)
+
+
+def test_summary_merges_members_spelled_differently(spark):
+    # Made-up spellings of one customer region and one product category.
+    customers = fx.customers(spark).withColumn("region", F.when(F.col("customer_id") == 1, "NORTH").otherwise("north ")) \
+        .withColumns({c: F.lit("x") for c in ("state", "city", "segment")})
+    products = fx.products(spark).withColumn("sub_category", F.lit(None).cast("string")).withColumn(
+        "category", F.when(F.col("product_id") == 1, "Hárdware").otherwise("Hardware"))
+    sale = fx.sales(spark).where("sale_id = 1")
+    sales = sale.unionByName(sale.withColumn("customer_id", F.lit(2).cast("long"))).unionByName(
+        sale.withColumns({c: F.lit(2).cast("long") for c in ("customer_id", "product_id")}))
+    out = summaries.daily_sales_summary(sales, products, customers, fx.reps(spark)).collect()
+    assert [(r.region, r.category, r.sub_category, r.total_orders) for r in out] == [("north ", "Hárdware", None, 3)]
+
+
+def test_summary_rows_carry_no_second_copy_of_a_groups_only_spelling(spark):
+    rows = summaries.summary_input(fx.sales(spark), fx.products(spark), fx.customers(spark), fx.reps(spark))
+    own = [c for c in rows.columns if c.endswith("_own")]
+    assert len(own) == 8 and rows.select(*own).distinct().collect() == [(None,) * 8]
