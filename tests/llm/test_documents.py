@@ -256,3 +256,11 @@ def test_quality_ratios_count_every_labelled_document(spark):
         counts[row.quality, np.frombuffer(row.ngrams, "<u2")] += 1
     share = counts / counts.sum(1, keepdims=True)
     assert np.allclose(quality._log_count_ratios(known), np.log(share[1] / share[0]))
+
+
+def test_quality_fit_takes_few_rows_beside_the_wanted_ones(spark):
+    known = spark.range(3000, numPartitions=30).withColumnRenamed("id", "doc_id")
+    wanted = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(100).collect()
+    near = quality._near_first(known, 100)
+    assert set(wanted) <= set(near.collect()) and near.count() < 110
+    assert quality._near_first(known, 5000).count() == 3000

@@ -68,13 +68,25 @@ def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Quality
     wanted = labels.where("quality in (0, 1)").select("doc_id", "quality")
     known = checkpointed(ngram_sets(docs).join(wanted, "doc_id"))
     ratio = _log_count_ratios(known)
-    rows = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows).collect()
+    rows = _near_first(known, fit_rows).orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows).collect()
     sign = np.array([2 * r.quality - 1 for r in rows])
     if len(set(sign.tolist())) < 2:
         return QualityModel(np.zeros(FEATURES), ratio, float(sign[:1].sum()))
     return _dual_coordinate_descent([np.frombuffer(r.ngrams, "<u2") for r in rows], sign, ratio)
 
 
+def _near_first(known: DataFrame, rows: int) -> DataFrame:
+    """The first ``rows`` rows of ``known`` by hash of doc_id, and few others.
+
+    Sorting with a limit sends that many rows of every partition to the driver. Counts of the
+    hashes' leading 16 bits tell beforehand which rows can be among the first.
+    """
+    leading = F.shiftright(F.xxhash64("doc_id"), 48)
+    counts = known.groupBy(leading.alias("leading")).count().toPandas().sort_values("leading")
+    enough = counts.leading[counts["count"].cumsum() >= rows]
+    return known.where(leading <= int(enough.iloc[0])) if len(enough) else known
+
+
 def _log_count_ratios(known: DataFrame) -> np.ndarray:
     """log of (share of good texts with an n-gram / share of bad ones), smoothed by one."""
     def run(batches):
@@ -99,16 +111,17 @@ def _dual_coordinate_descent(sets: list[np.ndarray], sign: np.ndarray, ratio: np
 
     Each step solves one row's dual variable exactly, between 0 and ``cost``.
     """
-    rows = [ratio[s] / max(np.linalg.norm(ratio[s]), 1e-9) for s in sets]
+    length = [max(np.linalg.norm(ratio[s]), 1e-9) for s in sets]
     weights, constant, dual = np.zeros(FEATURES), 0.0, np.zeros(len(sign))
     order = np.random.default_rng(0)
     for _ in range(rounds):
         for i in order.permutation(len(sign)).tolist():
-            slack = 1 - sign[i] * (weights[sets[i]] @ rows[i] + constant)
+            row = ratio[sets[i]] / length[i]
+            slack = 1 - sign[i] * (weights[sets[i]] @ row + constant)
             new = min(max(dual[i] + slack / 2, 0.0), cost)
             step = (new - dual[i]) * sign[i]
             if step:
-                weights[sets[i]] += step * rows[i]
+                weights[sets[i]] += step * row
                 constant += step
                 dual[i] = new
     return QualityModel(weights * ratio, ratio, constant)
