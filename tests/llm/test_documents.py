@@ -91,8 +91,9 @@ def test_all_candidates_give_the_same_lines(docs, monkeypatch):
     assert sorted((r.doc_id, r.text or "") for r in lines.drop_repeated_lines(docs).collect()) == before
 
 
-def test_later_sets_of_a_word_are_marked_across_batches(spark):
+def test_later_sets_of_a_word_are_marked_across_batches(spark, monkeypatch):
     """Sets too different to match: each one past the first 64 may have candidates not looked at."""
+    monkeypatch.setattr(lines, "EARLIEST", 64)
     rows = spark.range(100).selectExpr("1 word", "id digest", "10 n", "9 at", "0L signature", "id doc_id", "0 line")
     size = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(size)
