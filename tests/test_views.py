@@ -163,3 +163,19 @@ def test_summary_rows_carry_no_second_copy_of_a_groups_only_spelling(spark):
     rows = summaries.summary_input(fx.sales(spark), fx.products(spark), fx.customers(spark), fx.reps(spark))
     own = [c for c in rows.columns if c.endswith("_own")]
     assert len(own) == 8 and rows.select(*own).distinct().collect() == [(None,) * 8]
+
+
+def test_summary_rows_stand_for_member_texts_by_numbers(spark):
+    rows = summaries.summary_input(fx.sales(spark), fx.products(spark), fx.customers(spark), fx.reps(spark))
+    texts = {c for c, kind in rows.dtypes if kind == "string" and not c.endswith("_own")}
+    assert texts == {"status", "channel", "_status_key", "_channel_key"}
+
+
+def test_summary_keeps_texts_apart_that_differ_only_in_where_they_are_missing(spark):
+    customers = fx.customers(spark).withColumns({
+        "region": F.when(F.col("customer_id") == 1, "x"), "state": F.when(F.col("customer_id") == 2, "x"),
+        "city": F.lit(None).cast("string"), "segment": F.lit("x")})
+    sale = fx.sales(spark).where("sale_id = 1").withColumn("customer_id", F.lit(1).cast("long"))
+    sales = sale.unionByName(sale.withColumn("customer_id", F.lit(2).cast("long")))
+    out = summaries.daily_sales_summary(sales, fx.products(spark), customers, fx.reps(spark)).collect()
+    assert {(r.region, r.state, r.total_orders) for r in out} == {("x", None, 1), (None, "x", 1)}
