@@ -1,3 +1,5 @@
+import os
+
 from tests.conftest import data_dir
 from tillroll.plans import layout
 from tillroll.sources.tables import SalesTables
@@ -19,3 +21,11 @@ def test_bucketed_customer_join_needs_no_shuffle(spark, tmp_dir):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert sales.count() == tables.sale_history.count()
+
+
+def test_a_bucket_is_one_file_of_bounded_size(spark, tmp_dir, monkeypatch):
+    frame = spark.range(0, 4000, numPartitions=6)
+    layout.write_bucketed(frame, "one_file_test", f"{tmp_dir}/table", "id", 4)
+    assert len([f for f in os.listdir(f"{tmp_dir}/table") if f.startswith("part-")]) == 4
+    monkeypatch.setattr(layout, "BUCKET_ROWS", 10)
+    assert layout.bucket_count(frame) == 400

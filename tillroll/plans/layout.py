@@ -11,6 +11,7 @@ partial aggregation after the join keeps the later shuffle small.
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import summaries
 from tillroll.sources.tables import SalesTables
 
+BUCKET_ROWS = 1_000_000
+
+
+def bucket_count(sales: DataFrame) -> int:
+    """Enough buckets to keep all cores busy, and to let a task sort its bucket in memory."""
+    return max(sales.sparkSession.sparkContext.defaultParallelism, math.ceil(sales.count() / BUCKET_ROWS))
+
 
 def write_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int) -> DataFrame:
-    """Write ``df`` as a catalog table at ``path``, bucketed and sorted by ``key``."""
-    (df.write.mode("overwrite").format("parquet").option("path", path)
+    """Write ``df`` as a catalog table at ``path``, bucketed and sorted by ``key``, in one file per bucket."""
+    (df.repartition(buckets, key).write.mode("overwrite").format("parquet").option("path", path)
      .bucketBy(buckets, key).sortBy(key).saveAsTable(table))
     return df.sparkSession.table(table)
 
@@ -53,8 +61,8 @@ def bucket_star(tables: SalesTables, root: str, buckets: int,
 
 
 def colocated_daily_summary(spark: SparkSession, tables: SalesTables, root: str,
-                            buckets: int) -> DataFrame:
+                            buckets: int | None = None) -> DataFrame:
     """The daily sales summary over the bucketed layout: same rows, no fact shuffle for the
     customer join."""
-    sales, customers = bucket_star(tables, root, buckets)
+    sales, customers = bucket_star(tables, root, buckets or bucket_count(tables.sale_history))
     return summaries.daily_sales_summary(sales, tables.products, customers, tables.sales_reps)
