@@ -223,6 +223,8 @@ def test_packing_places_every_token_once(docs, none):
     assert max(ends.values()) <= 128
     assert len(ends) == 86  # the fewest possible for these lengths, by exhaustive search
     assert packing.pack_documents(none, path, end_id=0).count() == 0
+    plan = packing.pack_documents(docs, path, end_id=0)._jdf.queryExecution().executedPlan().toString()
+    assert "ids_crc32:bigint" in plan and "ids:array" not in plan  # token ids aren't read to pack
 
 
 

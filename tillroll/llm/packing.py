@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.text import slices
-from tillroll.llm.token_files import with_ids_crc32
+from tillroll.llm.token_files import ids_crc32
 from tillroll.llm.tokens import encoder
 from tillroll.session import new_work_dir
 
@@ -26,7 +26,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int,
                  capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Token ids of every text plus ``end_id``; only what exceeds ``capacity`` is cut.
 
-    Returns ``doc_id, piece, start, length, ids``. A null text counts as empty.
+    Returns ``doc_id, piece, start, length, ids_crc32, ids``. A null text counts as empty.
     """
     def run(batches):
         for batch in slices(batches, "text"):
@@ -40,11 +40,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int,
             offsets = np.concatenate(([0], np.cumsum(size))).astype(np.int32)
             yield pa.record_batch(
                 [batch.column(0).take(pa.array(row)), pa.array(piece, pa.int32()),
-                 piece * capacity, size, pa.ListArray.from_arrays(offsets, ids)],
-                ["doc_id", "piece", "start", "length", "ids"])
+                 piece * capacity, size, pa.array(ids_crc32(ids, offsets), pa.int64()),
+                 pa.ListArray.from_arrays(offsets, ids)],
+                ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, piece int, start long, length long, ids array<int>")
+        run, "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>")
 
 
 def pack(lengths: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> tuple[np.ndarray, np.ndarray]:
@@ -141,11 +142,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS,
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int,
                    capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Placement of every piece of every document, with a checksum of its ids."""
+    """Placement of every piece of every document, with a checksum of its ids.
+
+    The ids are written with the pieces; packing reads only the lengths and the checksums.
+    """
     spark = docs.sparkSession
     path = new_work_dir(spark, "token-pieces")
     token_pieces(docs, tokenizer, end_id, capacity).write.parquet(path)
-    return pack_pieces(with_ids_crc32(spark.read.parquet(path)), capacity)
+    return pack_pieces(spark.read.parquet(path).drop("ids"), capacity)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -57,16 +57,20 @@ def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
         "doc_id", (F.col("first") + F.col("before")).alias("start"), "n_tokens", "ids")
 
 
+def ids_crc32(ids: np.ndarray, offsets: np.ndarray) -> list[int]:
+    """The checksum of each list of ids, as little-endian 32-bit integers."""
+    flat, ends = ids.astype("<u4"), offsets.tolist()
+    return [crc32(flat[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+
+
 def with_ids_crc32(df: DataFrame) -> DataFrame:
-    """Replace ``ids`` by ``ids_crc32``: their checksum as little-endian 32-bit integers."""
+    """Replace ``ids`` by their checksum, ``ids_crc32``."""
     at = df.columns.index("ids")
 
     def run(batches):
         for batch in batches:
             ids = batch.column(at)
-            flat = ids.values.to_numpy(zero_copy_only=False).astype("<u4")
-            ends = ids.offsets.to_pylist()
-            sums = [crc32(flat[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+            sums = ids_crc32(ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy())
             yield pa.record_batch([*(c for i, c in enumerate(batch.columns) if i != at),
                                    pa.array(sums, pa.int64())],
                                   [*(n for n in batch.schema.names if n != "ids"), "ids_crc32"])
