@@ -105,6 +105,14 @@ def test_later_sets_of_a_word_are_marked_across_batches(spark, monkeypatch):
     assert sorted((r.one, r.other) for r in found) == [(i, None) for i in range(65, 100)]
 
 
+def test_near_copies_propose_one_match_each(spark):
+    """A large group of near copies must not turn into many pairs for each of its sets."""
+    rows = spark.range(100).selectExpr("id % 4 word", "id div 4 digest", "10 n", "0 at", "0L signature",
+                                       "id div 4 doc_id", "0 line")
+    found = lines._first_candidates(rows, 0.8).collect()
+    assert sorted((r.one, r.other, r.more) for r in found) == [(i, 0, i > 1) for i in range(1, 25)]
+
+
 def _fingerprint(text):
     w = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     hashes = [xxhash.xxh64_intdigest(" ".join(w[i:i + 3]).encode(), 42) for i in range(max(1, len(w) - 2))]

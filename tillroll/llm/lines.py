@@ -69,7 +69,8 @@ def _lines(keyed: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame
     """One row for each line with words: its place, its word set's digest, and its prefix.
 
     Two sets of the wanted similarity share a word among the first ``n - ceil(similarity * n)
-    + 1`` of each. ``signature`` has a bit for each word hash modulo 64, toggled by every word.
+    + 1`` of each. The two signatures together have a bit for each word hash modulo 128, toggled
+    by every word. 64 bits would tell sets of a hundred words apart too seldom.
     """
     shared = keyed.sparkSession.sparkContext.broadcast(rarity)
 
@@ -77,18 +78,18 @@ def _lines(keyed: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame
         text, line, n, start, hashes = _line_sets(part.column(2), shared.value)
         size = n - np.ceil(similarity * n - 1e-9).astype(np.int64) + 1
         at = np.repeat(start, size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-        bits = np.uint64(1) << hashes % np.uint64(64)
-        digest, signature = (f.reduceat(x, start) if len(start) else x for f, x in (
-            (np.add, scramble(hashes)), (np.bitwise_xor, bits)))
+        bit, high = np.uint64(1) << hashes % np.uint64(64), hashes & np.uint64(64) != 0
+        digest, signature, signature_2 = (f.reduceat(x, start) if len(start) else x for f, x in (
+            (np.add, scramble(hashes)), (np.bitwise_xor, bit * ~high), (np.bitwise_xor, bit * high)))
         return pa.record_batch(
             [part.column(0).take(pa.array(text)), part.column(1).take(pa.array(text)),
              pa.array(line.astype(np.int32)), digest.view(np.int64), pa.array(n.astype(np.int32)),
-             signature.view(np.int64), pa.ListArray.from_arrays(
+             signature.view(np.int64), signature_2.view(np.int64), pa.ListArray.from_arrays(
                  np.append(0, np.cumsum(size)).astype(np.int32), hashes[at].astype(np.uint32).view(np.int32))],
-            ["row_key", "doc_id", "line", "digest", "n", "signature", "prefix"])
+            ["row_key", "doc_id", "line", "digest", "n", "signature", "signature_2", "prefix"])
 
     return map_texts(keyed, ["row_key", "doc_id", "text"], "row_key long, doc_id long, line int, "
-                     "digest long, n int, signature long, prefix array<int>", run)
+                     "digest long, n int, signature long, signature_2 long, prefix array<int>", run)
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
@@ -105,82 +106,91 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]
 
 
 def _first_candidates(rows: DataFrame, similarity: float) -> DataFrame:
-    """``one, other``: for each set and prefix word, the first sets before it that could match.
+    """``one, other, more``: for each set, the likeliest match among the first sets before it.
 
     The shared word's positions bound what two sets can have in common, and so do their lengths
-    and the number of bits in which their signatures differ. A null ``other`` says that there may
-    be more candidates than the CANDIDATES found among the first EARLIEST sets of the word.
+    and the number of bits in which their signatures differ. Each prefix word proposes the set of
+    fewest such bits for its size, out of CANDIDATES that could match among its first EARLIEST
+    sets. ``more`` says that other sets may match too; ``other`` is null if none was found so far.
     """
+    signatures = [c for c in rows.columns if c.startswith("signature")]
+
     def run(batches):
-        held = [np.empty(0, np.int64)] * 5
+        held = [np.empty(0, np.int64)] * (4 + len(signatures))
         for block in _blocks(batches):
             fresh = [np.concatenate([b.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for b in block])
-                     for i in range(5)]
-            word, digest, n, at, signature = columns = [np.append(h, f) for h, f in zip(held, fresh)]
+                     for i in range(len(held))]
+            word, digest, n, at, *bits = columns = [np.append(h, f) for h, f in zip(held, fresh)]
             head = np.searchsorted(word, word)
             row = np.arange(len(held[0]), len(word))
-            more, pairs = [row[row - head[row] > EARLIEST]], []
-            found = np.zeros(len(word), np.int8)
+            found, best = np.zeros(len(word), np.int8), np.full(len(word), -1)
+            apart = np.full(len(word), np.inf)
             for step in range(EARLIEST):
                 row = row[(row - head[row] > step) & (found[row] < CANDIDATES)]
+                if not len(row):
+                    break
                 first = head[row] + step
-                differ = np.bitwise_count((signature[row] ^ signature[first]).view(np.uint64))
+                differ = sum(np.bitwise_count((b[row] ^ b[first]).view(np.uint64)).astype(np.int64) for b in bits)
                 both = n[row] + n[first]
                 common = np.minimum(np.minimum(n[row] - at[row], n[first] - at[first]),
                                     (both - differ) // 2)
                 fits = common * (1 + similarity) >= both * similarity - 1e-9
-                pairs.append((digest[row[fits]], digest[first[fits]]))
-                found[row[fits]] += 1
-            more.append(np.flatnonzero(found == CANDIDATES))
-            one, other = (np.concatenate(x) for x in zip(*pairs))
-            more = digest[np.unique(np.concatenate(more))]
-            yield pa.record_batch([pa.array(np.append(one, more)), pa.concat_arrays(
-                [pa.array(other), pa.nulls(len(more), pa.int64())])], ["one", "other"])
+                fit, first, share = row[fits], first[fits], differ[fits] / both[fits]
+                found[fit] += 1
+                nearer = share < apart[fit]
+                best[fit[nearer]], apart[fit[nearer]] = first[nearer], share[nearer]
+            row = np.arange(len(held[0]), len(word))
+            more = (found > 1) | (np.arange(len(word)) - head > EARLIEST)
+            row = row[(found[row] > 0) | more[row]]
+            yield pa.record_batch(
+                [digest[row], pa.array(digest[best[row]], mask=best[row] < 0), apart[row], pa.array(more[row])],
+                ["one", "other", "apart", "more"])
             if len(word):
                 last = slice(head[-1], head[-1] + EARLIEST + 1)
                 held = [c[last] for c in columns]
 
-    return rows.repartition("word").sortWithinPartitions("word", "doc_id", "line").select(
-        "word", "digest", "n", "at", "signature", "doc_id", "line").mapInArrow(
-        run, "one long, other long").distinct()
+    found = rows.repartition("word").sortWithinPartitions("word", "doc_id", "line").select(
+        "word", "digest", "n", "at", *signatures).mapInArrow(
+        run, "one long, other long, apart double, more boolean")
+    return found.groupBy("one").agg(
+        F.min_by("other", F.struct("apart", "other")).alias("other"),
+        (F.max("more") | (F.min("other") < F.max("other"))).alias("more"))
 
 
 def _all_candidates(rest: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
-    """``one, other``: every pair of a set of ``rest`` with any set that could match it."""
+    """``one, other``: every pair of a set of ``rest`` with any set before it that could match it."""
     common = F.least(F.expr("a.n - a.at"), F.expr("b.n - b.at"),
-                     F.expr("(a.n + b.n - bit_count(a.signature ^ b.signature)) div 2"))
-    return rest.alias("a").join(rows.alias("b"), F.expr("a.word = b.word and a.digest <> b.digest")).where(
+                     F.expr("(a.n + b.n - bit_count(a.signature ^ b.signature)"
+                            " - bit_count(a.signature_2 ^ b.signature_2)) div 2"))
+    return rest.alias("a").join(rows.alias("b"), F.expr(
+        "a.word = b.word and struct(b.doc_id, b.line) < struct(a.doc_id, a.line)")).where(
         common * (1 + similarity) >= F.expr("a.n + b.n") * similarity - 1e-9).selectExpr(
         "a.digest one", "b.digest other").distinct()
 
 
 def _matched(keyed: DataFrame, pairs: DataFrame, places: DataFrame, similarity: float) -> DataFrame:
-    """``digest`` of the later set of every pair whose similarity is confirmed."""
-    pairs = pairs.join(places.toDF("one", "a"), "one").join(places.toDF("other", "b"), "other")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("p")).groupBy("p.row_key").agg(
-        F.collect_set("p.line").alias("lines"))
-    needed = broadcast_if_small(written(needed, "needed_lines"))
-    full = _word_sets(keyed.join(needed, "row_key")).dropDuplicates(["digest"])
+    """``digest`` of every set ``one`` whose similarity to its ``other`` is confirmed."""
+    ends = pairs.select(F.explode(F.array("one", "other")).alias("digest")).distinct()
+    needed = places.join(broadcast_if_small(ends), "digest").groupBy("row_key").agg(
+        F.collect_set("line").alias("lines"))
+    full = _word_sets(keyed.join(broadcast_if_small(written(needed, "needed_lines")), "row_key"))
+    full = written(full.dropDuplicates(["digest"]), "full_sets")
     common = F.size(F.array_intersect("x", "y"))
     return pairs.join(full.toDF("one", "x"), "one").join(full.toDF("other", "y"), "other").where(
         common >= similarity * (F.size("x") + F.size("y") - common) - 1e-9).select(
-        F.when(F.expr("a < b"), F.col("other")).otherwise(F.col("one")).alias("digest")).distinct()
+        F.col("one").alias("digest")).distinct()
 
 
 def _word_sets(texts: DataFrame) -> DataFrame:
     """``digest`` and all word hashes of the lines listed in ``lines``."""
-    def run(batches):
-        for part in slices(batches, "text"):
-            text, line, n, start, hashes = _line_sets(part.column("text"), np.zeros(RARITY_BUCKETS, np.uint64))
-            wanted = [set(x) for x in part.column("lines").to_pylist()]
-            take = [i for i, (t, k) in enumerate(zip(text.tolist(), line.tolist())) if k in wanted[t]]
-            sets = [hashes[start[i]:start[i] + n[i]] for i in take]
-            digest = [int(scramble(s).sum(dtype=np.uint64).view(np.int64)) for s in sets]
-            yield pa.record_batch([pa.array(digest, pa.int64()), pa.array(
-                [s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["digest", "words"])
+    def run(part: pa.RecordBatch) -> pa.RecordBatch:
+        _, _, n, start, hashes = _line_sets(part.column(0), np.zeros(RARITY_BUCKETS, np.uint64))
+        digest = np.add.reduceat(scramble(hashes), start) if len(start) else hashes
+        return pa.record_batch([digest.view(np.int64), pa.ListArray.from_arrays(
+            np.append(start, len(hashes)).astype(np.int32), hashes.view(np.int64))], ["digest", "words"])
 
-    return texts.select("row_key", "doc_id", "lines", "text").mapInArrow(
-        run, "digest long, words array<long>")
+    wanted = F.filter(F.split("text", "\n"), lambda _, i: F.array_contains("lines", i))
+    return map_texts(texts.select(F.explode(wanted).alias("line")), ["line"], "digest long, words array<long>", run)
 
 
 def repeated_lines(keyed: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -192,19 +202,19 @@ def repeated_lines(keyed: DataFrame, similarity: float = SIMILARITY) -> DataFram
     """
     lines = written(_lines(keyed, token_rarity(keyed), similarity), "lines")
     sets = written(lines.groupBy("digest").agg(F.count("*").alias("copies"), F.min(F.struct(
-        "doc_id", "row_key", "line", "n", "signature", "prefix")).alias("set")), "line_sets")
+        "doc_id", "row_key", "line", "n", "signature", "signature_2", "prefix")).alias("set")), "line_sets")
     place = F.struct("set.doc_id", "set.row_key", "set.line").alias("place")
-    places = sets.select("digest", place)
+    places = sets.select("digest", "set.row_key", "set.line")
 
     def by_word(some: DataFrame) -> DataFrame:
-        return some.select("digest", "set.doc_id", "set.line", "set.n", "set.signature",
+        order = F.expr("shiftleft(shiftright(set.row_key, 32), 32) + set.line").alias("line")
+        return some.select("digest", "set.doc_id", order, "set.n", "set.signature", "set.signature_2",
                            F.posexplode("set.prefix").alias("at", "word"))
 
     early = written(_first_candidates(by_word(sets), similarity), "first_candidates")
     settled = written(_matched(keyed, early.where("other is not null"), places, similarity), "settled_lines")
-    rest = early.where("other is null").select(F.col("one").alias("digest")).join(
-        settled, "digest", "left_anti")
-    rest = written(by_word(sets.join(rest, "digest", "left_semi")), "open_lines")
+    rest = early.where("more").select(F.col("one").alias("digest")).join(settled, "digest", "left_anti")
+    rest = written(by_word(sets.join(broadcast_if_small(rest), "digest", "left_semi")), "open_lines")
     others = written(_all_candidates(broadcast_if_small(rest), by_word(sets), similarity), "all_candidates")
     late = written(settled.union(_matched(keyed, others, places, similarity)).distinct().withColumn(
         "late", F.lit(True)), "late_lines")
