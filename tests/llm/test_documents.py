@@ -7,6 +7,7 @@ from itertools import combinations
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -206,6 +207,18 @@ def test_pieces_encode_like_whole_texts(name):
     assert encoder.count(texts).tolist() == [len(w) for w in whole]
 
 
+@pytest.mark.parametrize("name", TOKENIZERS[:2])
+def test_columns_are_encoded_without_a_string_for_each_piece(name, monkeypatch):
+    pick = random.Random(5)
+    parts = [*"ab é'1!\n\t \x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000\u2014\u4e00", "  ", "<|endoftext|>"]
+    texts = ["".join(pick.choices(parts, k=pick.randint(0, 14))) for _ in range(3000)] + [None, "", "x" * 3000, ""]
+    encoder = tokens.encoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    monkeypatch.setattr(encoder, "pieces", None)
+    ids, ends = encoder.encode_column(pa.array(texts))
+    assert [x.tolist() for x in np.split(ids, ends[:-1])] == [
+        encoder.library.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_token_files_round_trip(spark, docs, tmp_dir):
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZERS[0])
     token_files.write_token_ids(docs, f"{tmp_dir}/ids", path, end_id=2)

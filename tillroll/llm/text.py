@@ -18,6 +18,10 @@ SLICE_BYTES = 1 << 20
 NOT_SPACE = np.ones(256, bool)
 NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False
 
+OTHER_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+SPACE_LEADS = np.zeros(256, bool)
+SPACE_LEADS[[0xC2, 0xE1, 0xE2, 0xE3]] = True
+
 LOWER_ASCII = np.arange(256, dtype=np.uint8)
 LOWER_ASCII[ord("A"):ord("Z") + 1] += 32
 
@@ -70,6 +74,26 @@ def words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray = NOT_SPACE
     return Words(data, start, np.flatnonzero(ends) + 1, np.searchsorted(start, offsets))
 
 
+def spaced_words(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """Cut texts before each run of white space, Unicode's included, so that no byte is left out."""
+    space = np.zeros(len(data) + 1, bool)
+    space[1:] = ~NOT_SPACE[data]
+    lead = np.flatnonzero(SPACE_LEADS[data])
+    if len(lead):
+        second = data[lead + 1].astype(np.int64)
+        third = data[np.minimum(lead + 2, len(data) - 1)].astype(np.int64)
+        wide = data[lead] != 0xC2
+        code = np.where(wide, (data[lead] & 0x0F).astype(np.int64) << 12 | (second & 0x3F) << 6 | third & 0x3F, second)
+        found = np.isin(code, OTHER_SPACES)
+        lead, wide = lead[found], wide[found]
+        space[lead + 1] = space[lead + 2] = True
+        space[lead[wide] + 3] = True
+    begins = space[1:] & ~space[:-1]
+    begins[offsets[offsets < len(data)]] = True
+    start = np.flatnonzero(begins)
+    return Words(data, start, np.append(start[1:], len(data))[:len(start)], np.searchsorted(start, offsets))
+
+
 BASE = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256).astype(np.uint64)
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}

@@ -26,10 +26,10 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int) ->
     text counts as empty; rows with a null doc_id come first.
     """
     def run(batches):
-        encode, before = encoder(tokenizer).encode, 0
+        encode, before = encoder(tokenizer).encode_column, 0
         part = TaskContext.get().partitionId()
         for batch in slices(batches, "text"):
-            ids, ends = encode(batch.column(1).fill_null("").to_pylist())
+            ids, ends = encode(batch.column(1))
             ids = np.insert(ids, ends, end_id)
             ends = ends + np.arange(1, len(ends) + 1)
             lengths = np.diff(ends, prepend=0)

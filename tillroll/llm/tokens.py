@@ -15,7 +15,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
-from tillroll.llm.text import scramble, text_bytes, words
+from tillroll.llm.text import scramble, spaced_words, text_bytes, words
 
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 MAX_PIECES, MAX_LETTERS = 500_000, 20_000_000
@@ -27,8 +27,7 @@ def encoder(path: str) -> PieceEncoder:
     """The encoder for a tokenizer file: ``.json`` (tokenizers) or ``.model`` (sentencepiece)."""
     if path.endswith(".model"):
         return SentencePieces(path)
-    pieces = JsonPieces(path)
-    return SpacelessWords(path) if pieces.drops_spaces else pieces
+    return JsonPieces(path)
 
 
 class Codes(dict):
@@ -109,7 +108,12 @@ def _room(array: np.ndarray, size: int) -> np.ndarray:
 
 
 class JsonPieces(PieceEncoder):
-    """Byte-pair tokenizers whose split patterns never join a word to white space after it."""
+    """Byte-pair tokenizers whose split patterns never join a word to white space after it.
+
+    Pieces of a column are looked up by 64-bit hashes, all at once, which leaves room for
+    millions of them. Longer ones than LONG_WORD bytes are encoded anew each time, so that nobody
+    can craft two of one hash.
+    """
 
     cut = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
     word = re.compile(f"[^{SPACES}]+")
@@ -122,27 +126,16 @@ class JsonPieces(PieceEncoder):
         self.library = Tokenizer.from_file(path)
         self.drops_spaces = not self.library.encode(" \n", add_special_tokens=False).ids
         self.pieces = (self.word if self.drops_spaces else self.cut).findall
+        self.hashes, self.start = np.empty(0, np.uint64), np.empty(0, np.int64)
+        self.size, self.used, self.fresh = np.empty(0, np.int64), 0, 0
+        self.kept = np.empty(1 << 16, np.int32)
 
     def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
         encoded = self.library.encode_batch_fast(pieces, add_special_tokens=False)
         return [e.ids for e in encoded]
 
-
-class SpacelessWords(JsonPieces):
-    """Tokenizers that drop white space, so that every word has its own token ids.
-
-    Words are looked up by 64-bit hashes, all those of a column at once, which leaves room for
-    millions of them. Longer words than LONG_WORD bytes are encoded anew each time, so that nobody
-    can craft two of one hash.
-    """
-
-    def __init__(self, path: str) -> None:
-        super().__init__(path)
-        self.hashes, self.start = np.empty(0, np.uint64), np.empty(0, np.int64)
-        self.size, self.used, self.fresh = np.empty(0, np.int64), 0, 0
-
     def encode_column(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        found = words(*text_bytes(column))
+        found = (words if self.drops_spaces else spaced_words)(*text_bytes(column))
         hashes = found.hashes()
         long = np.flatnonzero(found.end - found.start > LONG_WORD)
         hashes[long] = scramble(np.arange(self.fresh, self.fresh + len(long), dtype=np.uint64))
@@ -158,8 +151,8 @@ class SpacelessWords(JsonPieces):
                 found.start[at].tolist(), found.end[at].tolist())])
             size = np.array([len(e) for e in encoded])
             ids = np.fromiter(chain.from_iterable(encoded), np.int32, int(size.sum()))
-            self.ids = _room(self.ids, self.used + len(ids))
-            self.ids[self.used:self.used + len(ids)] = ids
+            self.kept = _room(self.kept, self.used + len(ids))
+            self.kept[self.used:self.used + len(ids)] = ids
             for name, values in (("hashes", distinct[new]), ("size", size),
                                  ("start", self.used + np.cumsum(size) - size)):
                 setattr(self, name, np.insert(getattr(self, name), place[new], values))
@@ -168,7 +161,7 @@ class SpacelessWords(JsonPieces):
         place = place[same]
         total = np.concatenate(([0], np.cumsum(self.size[place])))
         at = np.repeat(self.start[place] - total[:-1], np.diff(total)) + np.arange(total[-1])
-        return self.ids[at], total[found.first[1:]]
+        return self.kept[at], total[found.first[1:]]
 
 
 class SentencePieces(PieceEncoder):
