@@ -179,3 +179,14 @@ def test_summary_keeps_texts_apart_that_differ_only_in_where_they_are_missing(sp
     sales = sale.unionByName(sale.withColumn("customer_id", F.lit(2).cast("long")))
     out = summaries.daily_sales_summary(sales, fx.products(spark), customers, fx.reps(spark)).collect()
     assert {(r.region, r.state, r.total_orders) for r in out} == {("x", None, 1), (None, "x", 1)}
+
+
+def test_a_summary_by_day_shuffles_no_sums_and_equals_the_plain_one(spark):
+    # Made up for the test: three copies of the sales on each of 30 days.
+    sales = fx.sales(spark).crossJoin(spark.range(90)).withColumn(
+        "sale_ts", F.timestamp_add("DAY", (F.col("id") % 30).cast("int"), "sale_ts")).drop("id")
+    tables = (sales, fx.products(spark), fx.customers(spark), fx.reps(spark))
+    by_day = summaries.daily_sales_summary(*tables, by_day=True)
+    plan = by_day._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning(sale_day" in plan and "hashpartitioning(sale_day" not in plan
+    assert sorted(map(str, by_day.collect())) == sorted(map(str, summaries.daily_sales_summary(*tables).collect()))
